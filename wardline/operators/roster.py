@@ -54,15 +54,31 @@ def conflicting_current_rows(employees: DataFrame) -> DataFrame:
     )
 
 
+def file_rows(employees: DataFrame) -> DataFrame:
+    """One row per employee per snapshot file, '' read as NULL.
+
+    Exact repeats collapse.  Should a file hold differing rows for one
+    employee, the largest row is taken (the same rule the current roster
+    uses), so every file contributes one state per employee.
+    """
+    cols = list(EMPLOYEE_COLUMNS) + ["filename", "received_at"]
+    rows = null_blanks(employees.select(*cols), EMPLOYEE_COLUMNS)
+    picked = rows.groupBy("employee_id", "filename", "received_at").agg(
+        F.max(F.struct(*EMPLOYEE_ATTRIBUTES)).alias("r")
+    )
+    return picked.select("employee_id", *[F.col(f"r.{c}").alias(c) for c in EMPLOYEE_ATTRIBUTES],
+                         "filename", "received_at")
+
+
 def file_versions(employees: DataFrame) -> DataFrame:
-    """Each employee's distinct rows per snapshot file, with the previous file's values.
+    """Each employee's row per snapshot file, with the previous file's values.
 
-    Adds ``prev_*`` columns for every tracked attribute and ``prev_received_at``
-    by a window over one employee's files, which holds a handful of rows.
+    Adds ``file_seq``, ``prev_received_at`` and ``prev_*`` for every tracked
+    attribute by a window over one employee's files, a handful of rows.
     """
     from pyspark.sql import Window
 
-    rows = clean_snapshot_rows(employees)
+    rows = file_rows(employees)
     w = Window.partitionBy("employee_id").orderBy("received_at", "filename")
     return rows.select(
         "*",

@@ -31,6 +31,7 @@ from wardline.plans.dimensions import (
 )
 from wardline.schemas import FACT_TIMESHEET_COLUMNS, TIMESHEET_DAILY_COLUMNS
 from wardline.sources.extracts import employee_extract, timesheet_extract
+from wardline.plans.sql_fragments import LINES_CTE, ROSTER_CTE, dec, dept, shift
 
 
 def _day_measures(is_wrk, is_absent, is_break, is_charge, is_on_call, agg):
@@ -234,3 +235,68 @@ def fact_employee(spark: SparkSession, folder: str) -> DataFrame:
 def fact_timesheet(spark: SparkSession, folder: str) -> DataFrame:
     """The timesheet fact: one row per line of a known employee."""
     return build_star(employee_extract(spark, folder), timesheet_extract(spark, folder))["fact_timesheet"]
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+_DAILY_SELECT = f"""SELECT employee_id, work_date,
+    sum(CASE WHEN is_wrk THEN hours END) AS hours_worked,
+    min(CASE WHEN is_wrk THEN in_time END) AS punch_in_time,
+    max(CASE WHEN is_wrk THEN out_time END) AS punch_out_time,
+    {shift('min(CASE WHEN is_wrk THEN in_time END)')} AS shift_name,
+    NOT bool_or(is_absent) AS attendance,
+    bool_or(is_break) AS has_taken_break,
+    coalesce(sum(CASE WHEN is_break THEN hours END), 0) AS break_hour,
+    bool_or(is_charge) AS was_charge,
+    coalesce(sum(CASE WHEN is_charge THEN hours END), 0) AS charge_hour,
+    bool_or(is_on_call) AS was_on_call,
+    coalesce(sum(CASE WHEN is_on_call THEN hours END), 0) AS on_call_hour
+  FROM lines GROUP BY employee_id, work_date"""
+
+TIMESHEET_DAILY_SQL = f"WITH {LINES_CTE}\n{_DAILY_SELECT}"
+
+TEAM_LINE_COUNT_SQL = """SELECT cost_center, punch_apply_date, count(*) AS line_count
+FROM timesheet_extract WHERE cost_center IS NOT NULL AND punch_apply_date IS NOT NULL
+GROUP BY cost_center, punch_apply_date"""
+
+_ROLE = "CASE WHEN coalesce(contains(employee_role, 'Mgr') OR contains(employee_role, 'Supv'), false) THEN 'Manager' ELSE 'Employee' END"
+_STATUS = "CASE WHEN coalesce(terminated_date = '01-01-1700', false) THEN 'Active' ELSE 'Terminated' END"
+
+_FACT_EMPLOYEE_CTES = f"""{ROSTER_CTE},
+dd AS (SELECT DISTINCT {dept('department_id')} AS department_id, department_name AS name FROM roster),
+byname AS (SELECT name, min(department_id) AS department_id FROM dd
+           WHERE name IS NOT NULL AND department_id IS NOT NULL GROUP BY name),
+r AS (SELECT *, {_ROLE} AS role_name, {_STATUS} AS status_name FROM roster),
+roles AS (SELECT row_number() OVER (ORDER BY role_name) AS role_id, role_name FROM (SELECT DISTINCT role_name FROM r)),
+statuses AS (SELECT row_number() OVER (ORDER BY status_name) AS status_id, status_name
+             FROM (SELECT DISTINCT status_name FROM r)),
+fe AS (
+  SELECT CAST(row_number() OVER (ORDER BY r.employee_id) AS INTEGER) AS employee_id,
+    r.employee_id AS client_employee_id, byname.department_id,
+    CASE WHEN manager_employee_id <> '-' THEN manager_employee_id END AS manager_id,
+    CAST(roles.role_id AS INTEGER) AS role_id, {dec('salary')} AS salary,
+    CAST(statuses.status_id AS INTEGER) AS active_status_id, {dec('fte')} * 40 AS weekly_hours
+  FROM r LEFT JOIN byname ON r.department_name = byname.name
+  LEFT JOIN roles USING (role_name) LEFT JOIN statuses USING (status_name))"""
+
+FACT_EMPLOYEE_SQL = f"WITH {_FACT_EMPLOYEE_CTES}\nSELECT * FROM fe"
+
+FACT_TIMESHEET_SQL = f"""WITH {LINES_CTE}, {_FACT_EMPLOYEE_CTES},
+daily AS ({_DAILY_SELECT}),
+shifts AS (SELECT CAST(row_number() OVER (ORDER BY name NULLS LAST) AS INTEGER) AS id, name FROM (
+  SELECT DISTINCT {shift('t')} AS name FROM (
+    SELECT employee_id, work_date, min(in_time) AS t FROM lines WHERE is_wrk GROUP BY 1, 2))),
+absent AS (SELECT DISTINCT cost_center, work_date, employee_id FROM lines
+           WHERE is_absent AND cost_center IS NOT NULL AND work_date IS NOT NULL),
+team AS (SELECT cost_center, work_date, count(*) AS n FROM absent GROUP BY 1, 2)
+SELECT fe.employee_id, l.work_date, l.cost_center AS department_id, d.hours_worked, s.id AS shift_type_id,
+  d.punch_in_time, d.punch_out_time, fe.employee_id AS time_period_id, NOT l.is_absent AS attendance,
+  l.paycode AS work_code, d.has_taken_break, d.break_hour, d.was_charge, d.charge_hour, d.was_on_call,
+  d.on_call_hour, dayofweek(l.work_date) IN (0, 6) AS is_weekend,
+  CAST(coalesce(t.n - CASE WHEN a.employee_id IS NOT NULL THEN 1 ELSE 0 END, 0) AS INTEGER) AS num_teammates_absent
+FROM lines l JOIN fe ON l.employee_id = fe.client_employee_id
+LEFT JOIN daily d ON d.employee_id = l.employee_id AND d.work_date IS NOT DISTINCT FROM l.work_date
+LEFT JOIN shifts s ON s.name = d.shift_name
+LEFT JOIN team t ON t.cost_center = l.cost_center AND t.work_date = l.work_date
+LEFT JOIN absent a ON a.cost_center = l.cost_center AND a.work_date = l.work_date AND a.employee_id = l.employee_id"""

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from wardline.functions import canonical_department_id
 from wardline.operators.roster import (
-    clean_snapshot_rows,
     conflicting_current_rows,
     current_roster,
+    file_rows,
     file_versions,
 )
 from wardline.schemas import EMPLOYEE_ATTRIBUTES, EMPLOYEE_COLUMNS
 from wardline.sources.extracts import employee_extract
+from wardline.plans.sql_fragments import ROSTER_CTE, dept
 
 
 class KeyViolation(ValueError):
@@ -79,7 +80,7 @@ def build_employee_snapshot_changes(employees: DataFrame) -> DataFrame:
 
 def build_department_transfers(employees: DataFrame) -> DataFrame:
     """Moves between home departments across an employee's consecutive files."""
-    rows = clean_snapshot_rows(employees).select(
+    rows = file_rows(employees).select(
         "employee_id", "received_at", "filename", canonical_department_id("department_id").alias("dept")
     )
     w = Window.partitionBy("employee_id").orderBy("received_at", "filename")
@@ -112,3 +113,36 @@ def employee_snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
 def department_transfers(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of moves between home departments across snapshots."""
     return build_department_transfers(employee_extract(spark, folder))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_LAGS = ", ".join(f"lag({c}) OVER w AS prev_{c}" for c in EMPLOYEE_ATTRIBUTES)
+_ATTR_DESC = ", ".join(f"{c} DESC" for c in EMPLOYEE_ATTRIBUTES)
+_FILE_ROWS_CTE = f"""{ROSTER_CTE},
+f AS (SELECT * EXCLUDE (fr) FROM (SELECT *, row_number() OVER (PARTITION BY employee_id, filename, received_at
+        ORDER BY {_ATTR_DESC}) AS fr FROM emp) WHERE fr = 1)"""
+_VERSIONS_CTE = f"""{_FILE_ROWS_CTE},
+v AS (SELECT *, row_number() OVER w AS seq, {_LAGS} FROM f
+      WINDOW w AS (PARTITION BY employee_id ORDER BY received_at, filename))"""
+
+EMPLOYEE_CURRENT_UPSERT_SQL = f"WITH {ROSTER_CTE}\nSELECT * FROM roster"
+
+_CHANGED = " OR ".join(f"{c} IS DISTINCT FROM prev_{c}" for c in EMPLOYEE_ATTRIBUTES)
+EMPLOYEE_HISTORY_SCD2_SQL = f"""WITH {_VERSIONS_CTE},
+s AS (SELECT * FROM v WHERE seq = 1 OR {_CHANGED}),
+h AS (SELECT employee_id, {", ".join(EMPLOYEE_ATTRIBUTES)}, received_at AS valid_from,
+        lead(received_at) OVER (PARTITION BY employee_id ORDER BY received_at, filename) AS valid_to FROM s)
+SELECT *, valid_to IS NULL AS is_current FROM h"""
+
+EMPLOYEE_SNAPSHOT_CHANGES_SQL = f"WITH {_VERSIONS_CTE}\n" + "\nUNION ALL\n".join(
+    f"SELECT employee_id, received_at AS changed_at, '{c}' AS column_name, prev_{c} AS old_value, {c} AS new_value "
+    f"FROM v WHERE seq > 1 AND {c} IS DISTINCT FROM prev_{c}"
+    for c in EMPLOYEE_ATTRIBUTES
+)
+
+DEPARTMENT_TRANSFERS_SQL = f"""WITH {_FILE_ROWS_CTE},
+p AS (SELECT employee_id, lag({dept('department_id')}) OVER (PARTITION BY employee_id ORDER BY received_at, filename)
+        AS fr, {dept('department_id')} AS t FROM f)
+SELECT fr AS from_department, t AS to_department, count(*) AS transfers, count(DISTINCT employee_id) AS employees
+FROM p WHERE fr IS NOT NULL AND t IS NOT NULL AND fr <> t GROUP BY 1, 2"""

@@ -22,6 +22,7 @@ from wardline.functions import (
 from wardline.plans.facts import build_star
 from wardline.schemas import EMPLOYEE_COLUMNS, TIMESHEET_COLUMNS
 from wardline.sources.extracts import employee_extract, timesheet_extract
+from wardline.plans.sql_fragments import bdate, dec, punch, us_date, PLAIN_DECIMAL_RE
 
 
 def _given(c: str):
@@ -246,3 +247,68 @@ def deduplicated_timesheet_lines(spark: SparkSession, folder: str) -> DataFrame:
 def extract_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Column profile of both extracts."""
     return build_extract_profile(employee_extract(spark, folder), timesheet_extract(spark, folder))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _given_sql(c):
+    return f"{c} IS NOT NULL AND {c} <> ''"
+
+
+def _check_values_selects():
+    out = []
+    for table, columns in (("employee_extract", EMPLOYEE_COLUMNS), ("timesheet_extract", TIMESHEET_COLUMNS)):
+        rules = [(c, "too_long", f"length({c}) > 255") for c in columns]
+        if table == "employee_extract":
+            rules += [(c, "bad_number", f"{_given_sql(c)} AND NOT regexp_full_match(trim({c}), '{PLAIN_DECIMAL_RE}')")
+                      for c in ("salary", "fte")]
+            rules += [(c, "bad_date", f"{_given_sql(c)} AND {bdate(c)} IS NULL") for c in ("hire_date", "dob")]
+            rules += [("terminated_date", "bad_date",
+                       f"{_given_sql('terminated_date')} AND {us_date('terminated_date')} IS NULL")]
+        else:
+            rules += [("hours_worked", "bad_number",
+                       f"{_given_sql('hours_worked')} AND NOT regexp_full_match(trim(hours_worked), '{PLAIN_DECIMAL_RE}')")]
+            rules += [("punch_apply_date", "bad_date",
+                       f"{_given_sql('punch_apply_date')} AND {bdate('punch_apply_date')} IS NULL")]
+            rules += [(c, "bad_timestamp", f"{_given_sql(c)} AND {punch(c)} IS NULL")
+                      for c in ("punch_in_time", "punch_out_time")]
+        out += [
+            f"SELECT '{table}' AS table_name, '{c}' AS column_name, '{p}' AS problem, {c} AS value, employee_id, "
+            f"filename FROM {table} WHERE {cond}"
+            for c, p, cond in rules
+        ]
+    return "\nUNION ALL\n".join(out)
+
+
+CHECK_VALUES_SQL = _check_values_selects()
+
+_TS_COLS = ", ".join(TIMESHEET_COLUMNS)
+
+QUARANTINE_TIMESHEET_LINES_SQL = f"""SELECT {_TS_COLS}, filename,
+  CASE WHEN employee_id IS NULL OR employee_id = '' THEN 'no_employee'
+       WHEN {bdate('punch_apply_date')} IS NULL THEN 'no_date'
+       WHEN {_given_sql('hours_worked')} AND {dec('hours_worked')} IS NULL THEN 'bad_hours'
+       WHEN ({_given_sql('punch_in_time')} AND {punch('punch_in_time')} IS NULL)
+         OR ({_given_sql('punch_out_time')} AND {punch('punch_out_time')} IS NULL) THEN 'bad_punch' END AS reason
+FROM timesheet_extract"""
+
+DUPLICATE_TIMESHEET_LINES_SQL = f"""SELECT {_TS_COLS}, count(*) AS copies, count(DISTINCT filename) AS files,
+  min(received_at) AS first_received
+FROM timesheet_extract GROUP BY {_TS_COLS} HAVING count(*) >= 2"""
+
+DEDUPLICATED_TIMESHEET_LINES_SQL = f"""SELECT {_TS_COLS}, first(filename ORDER BY received_at, filename) AS filename,
+  min(received_at) AS received_at, count(*) AS copies
+FROM timesheet_extract GROUP BY {_TS_COLS}"""
+
+EXTRACT_PROFILE_SQL = """WITH e AS (SELECT * EXCLUDE (received_at) FROM employee_extract),
+t AS (SELECT * EXCLUDE (received_at) FROM timesheet_extract),
+u AS (
+  SELECT 'employee_extract' AS table_name, column_name, value
+  FROM e UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
+  UNION ALL
+  SELECT 'timesheet_extract', column_name, value
+  FROM t UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*))))
+SELECT table_name, column_name, count(*) AS row_count, count(*) FILTER (WHERE value IS NULL) AS null_count,
+  count(*) FILTER (WHERE value = '') AS empty_count, count(DISTINCT value) AS distinct_count,
+  CAST(min(length(value)) AS INTEGER) AS min_length, CAST(max(length(value)) AS INTEGER) AS max_length
+FROM u GROUP BY 1, 2"""

@@ -9,6 +9,7 @@ from wardline.config import DEFAULT_RULES
 from wardline.operators.intervals import date_runs, hour_starts, overlapping_pairs
 from wardline.operators.lines import dated_lines, typed_lines
 from wardline.sources.extracts import timesheet_extract
+from wardline.plans.sql_fragments import LINES_CTE
 
 
 def _hours_between(a, b):
@@ -131,3 +132,56 @@ def hours_punch_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_census(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct employees on the clock per cost centre and clock hour."""
     return build_hourly_census(timesheet_extract(spark, folder))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_EPISODE_SELECT = """SELECT employee_id, count(*) AS days, min(work_date) AS s, max(work_date) AS e,
+  count(*) FILTER (WHERE w) AS wd
+  FROM (SELECT *, work_date - CAST(row_number() OVER (PARTITION BY employee_id ORDER BY work_date) AS INTEGER)
+        AS grp FROM d) GROUP BY employee_id, grp"""
+
+LONGEST_WORK_STREAK_SQL = f"""WITH {LINES_CTE},
+d AS (SELECT DISTINCT employee_id, work_date, true AS w FROM lines WHERE work_date IS NOT NULL AND is_wrk),
+r AS ({_EPISODE_SELECT})
+SELECT employee_id, CAST(days AS INTEGER) AS streak_days, s AS streak_start, e AS streak_end
+FROM (SELECT *, row_number() OVER (PARTITION BY employee_id ORDER BY days DESC, s) AS rn FROM r) WHERE rn = 1"""
+
+ABSENCE_EPISODES_SQL = f"""WITH {LINES_CTE},
+d AS (SELECT employee_id, work_date, bool_or(is_wrk) AS w FROM lines WHERE work_date IS NOT NULL
+      GROUP BY 1, 2 HAVING bool_or(is_absent)),
+r AS ({_EPISODE_SELECT})
+SELECT employee_id, s AS episode_start, e AS episode_end, CAST(days AS INTEGER) AS days,
+  CAST(wd AS INTEGER) AS worked_on_days FROM r"""
+
+SHORT_REST_VIOLATIONS_SQL = f"""WITH {LINES_CTE},
+s AS (SELECT employee_id, work_date, min(in_ts) AS st, max(out_ts) AS en FROM lines
+      WHERE work_date IS NOT NULL AND is_wrk AND in_ts IS NOT NULL AND out_ts IS NOT NULL GROUP BY 1, 2),
+p AS (SELECT employee_id, work_date, en, lead(work_date) OVER w AS nd, lead(st) OVER w AS ns FROM s
+      WINDOW w AS (PARTITION BY employee_id ORDER BY work_date))
+SELECT employee_id, work_date, nd AS next_work_date, epoch(ns - en) / 3600.0 AS rest_hours
+FROM p WHERE nd IS NOT NULL AND epoch(ns - en) / 3600.0 < 8"""
+
+OVERLAPPING_WORK_PUNCHES_SQL = f"""WITH {LINES_CTE},
+i AS (SELECT DISTINCT employee_id, in_ts, out_ts FROM lines WHERE is_wrk AND out_ts > in_ts)
+SELECT a.employee_id, a.in_ts AS first_in, a.out_ts AS first_out, b.in_ts AS second_in, b.out_ts AS second_out
+FROM i a JOIN i b ON a.employee_id = b.employee_id
+  AND (a.in_ts < b.in_ts OR (a.in_ts = b.in_ts AND a.out_ts < b.out_ts))
+  AND b.in_ts < a.out_ts AND a.in_ts < b.out_ts"""
+
+MISSING_PUNCH_OUT_SQL = f"""WITH {LINES_CTE}
+SELECT employee_id, cost_center, punch_in_time, punch_apply_date, hours_worked, filename
+FROM lines WHERE is_wrk AND in_ts IS NOT NULL AND out_ts IS NULL"""
+
+HOURS_PUNCH_MISMATCH_SQL = f"""WITH {LINES_CTE},
+m AS (SELECT employee_id, punch_apply_date, filename, hours AS stated_hours,
+        epoch(out_ts - in_ts) / 3600.0 AS punched_hours
+      FROM lines WHERE is_wrk AND hours IS NOT NULL AND in_ts IS NOT NULL AND out_ts IS NOT NULL)
+SELECT * FROM m WHERE abs(stated_hours - punched_hours) > 0.25"""
+
+HOURLY_CENSUS_SQL = f"""WITH {LINES_CTE},
+h AS (SELECT cost_center, employee_id, unnest(generate_series(date_trunc('hour', in_ts),
+        date_trunc('hour', out_ts - INTERVAL 1 MICROSECOND), INTERVAL 1 HOUR)) AS hour_start
+      FROM lines WHERE is_wrk AND cost_center IS NOT NULL AND out_ts > in_ts),
+u AS (SELECT DISTINCT cost_center, employee_id, hour_start FROM h)
+SELECT cost_center, hour_start, count(*) AS on_clock FROM u GROUP BY 1, 2"""

@@ -29,6 +29,7 @@ from wardline.operators.lines import dated_lines, sum_when, sum_when_or_zero, ty
 from wardline.operators.ranking import top_k
 from wardline.operators.roster import current_roster
 from wardline.sources.extracts import employee_extract, timesheet_extract
+from wardline.plans.sql_fragments import LINES_CTE, ROSTER_CTE, dec, iso_date, shift, us_date
 
 # ---------------------------------------------------------------- builders
 
@@ -403,3 +404,145 @@ def employees_without_timesheets(spark: SparkSession, folder: str) -> DataFrame:
 def lines_outside_employment(spark: SparkSession, folder: str) -> DataFrame:
     """Lines dated before the employee's hire or after their termination."""
     return build_lines_outside_employment(_ts(spark, folder), _roster(spark, folder))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_DAYS = """d AS (SELECT {keys} employee_id, work_date, bool_or(is_wrk) AS w, bool_or(is_absent) AS a
+  FROM lines WHERE work_date IS NOT NULL GROUP BY ALL)"""
+
+WEEKLY_HOURS_BY_COST_CENTER_SQL = f"""WITH {LINES_CTE}
+SELECT cost_center, CAST(date_trunc('week', work_date) AS DATE) AS week_start,
+  coalesce(sum(CASE WHEN is_wrk THEN hours END), 0) AS worked_hours,
+  coalesce(sum(CASE WHEN is_break THEN hours END), 0) AS break_hours,
+  coalesce(sum(CASE WHEN is_charge THEN hours END), 0) AS charge_hours,
+  coalesce(sum(CASE WHEN is_on_call THEN hours END), 0) AS on_call_hours,
+  count(DISTINCT CASE WHEN is_wrk THEN employee_id END) AS workers
+FROM lines WHERE work_date IS NOT NULL GROUP BY 1, 2"""
+
+EMPLOYEE_WEEKLY_OVERTIME_SQL = f"""WITH {LINES_CTE}, {ROSTER_CTE},
+w AS (SELECT employee_id, CAST(date_trunc('week', work_date) AS DATE) AS week_start, sum(hours) AS worked_hours
+      FROM lines WHERE work_date IS NOT NULL AND is_wrk AND hours IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT employee_id, {dec('fte')} * 40 AS contracted_hours FROM roster WHERE {dec('fte')} IS NOT NULL)
+SELECT employee_id, week_start, worked_hours, contracted_hours,
+  greatest(worked_hours - contracted_hours, 0) AS overtime_hours
+FROM w JOIN c USING (employee_id)"""
+
+ABSENCE_RATE_BY_COST_CENTER_MONTH_SQL = f"""WITH {LINES_CTE}, {_DAYS.format(keys="cost_center,")},
+m AS (SELECT cost_center, CAST(date_trunc('month', work_date) AS DATE) AS month,
+        count(*) FILTER (WHERE w OR a) AS scheduled_days, count(*) FILTER (WHERE a) AS absent_days
+      FROM d GROUP BY 1, 2)
+SELECT cost_center, month, scheduled_days, absent_days, absent_days / scheduled_days AS absence_rate
+FROM m WHERE scheduled_days > 0"""
+
+EMPLOYEE_MONTH_SUMMARY_SQL = f"""WITH {LINES_CTE},
+d AS (SELECT employee_id, work_date, bool_or(is_wrk) AS w, bool_or(is_absent) AS a,
+        bool_or(paycode IS NOT NULL AND paycode NOT IN ('WRK', 'BREAK', 'ABSENT', 'CHARGE', 'ON_CALL')) AS o,
+        sum(CASE WHEN is_wrk THEN hours END) AS wh, sum(CASE WHEN is_break THEN hours END) AS bh,
+        sum(CASE WHEN is_charge THEN hours END) AS ch, sum(CASE WHEN is_on_call THEN hours END) AS oh
+      FROM lines WHERE work_date IS NOT NULL GROUP BY 1, 2)
+SELECT employee_id, CAST(date_trunc('month', work_date) AS DATE) AS month,
+  count(*) FILTER (WHERE w) AS worked_days, coalesce(sum(wh), 0) AS worked_hours,
+  coalesce(sum(bh), 0) AS break_hours, coalesce(sum(ch), 0) AS charge_hours, coalesce(sum(oh), 0) AS on_call_hours,
+  count(*) FILTER (WHERE a) AS absent_days, count(*) FILTER (WHERE o) AS other_days
+FROM d GROUP BY 1, 2"""
+
+CROSS_CHARGED_HOURS_SQL = f"""WITH {LINES_CTE}, {ROSTER_CTE},
+h AS (SELECT employee_id, TRY_CAST(department_id AS INTEGER) AS home FROM roster),
+x AS (SELECT l.employee_id, l.hours, TRY_CAST(l.cost_center AS INTEGER) AS cc, h.home
+      FROM lines l JOIN h USING (employee_id) WHERE l.is_wrk)
+SELECT CAST(home AS VARCHAR) AS home_department, CAST(cc AS VARCHAR) AS cost_center,
+  coalesce(sum(hours), 0) AS hours, count(*) AS lines, count(DISTINCT employee_id) AS employees
+FROM x WHERE cc IS NOT NULL AND home IS NOT NULL AND cc <> home GROUP BY 1, 2"""
+
+SHIFT_MIX_BY_COST_CENTER_SQL = f"""WITH {LINES_CTE},
+d AS (SELECT employee_id, work_date, min(in_time) AS t FROM lines WHERE work_date IS NOT NULL AND is_wrk GROUP BY 1, 2),
+p AS (SELECT DISTINCT cost_center, employee_id, work_date FROM lines WHERE work_date IS NOT NULL AND is_wrk)
+SELECT p.cost_center, {shift('d.t')} AS shift, count(*) AS employee_days
+FROM p JOIN d USING (employee_id, work_date) GROUP BY 1, 2"""
+
+WEEKEND_HOURS_SHARE_SQL = f"""WITH {LINES_CTE},
+c AS (SELECT cost_center, sum(hours) AS total_hours,
+        coalesce(sum(hours) FILTER (WHERE dayofweek(work_date) IN (0, 6)), 0) AS weekend_hours
+      FROM lines WHERE work_date IS NOT NULL AND is_wrk AND hours IS NOT NULL GROUP BY 1)
+SELECT cost_center, total_hours, weekend_hours,
+  CASE WHEN total_hours <> 0 THEN weekend_hours / total_hours END AS weekend_share FROM c"""
+
+MISSING_BREAK_DAYS_SQL = f"""WITH {LINES_CTE},
+d AS (SELECT employee_id, work_date, sum(CASE WHEN is_wrk THEN hours END) AS worked_hours, bool_or(is_break) AS b
+      FROM lines WHERE work_date IS NOT NULL GROUP BY 1, 2)
+SELECT employee_id, work_date, worked_hours FROM d WHERE worked_hours > 6 AND NOT b"""
+
+TOP_ON_CALL_EMPLOYEES_SQL = f"""WITH {LINES_CTE},
+e AS (SELECT CAST(date_trunc('month', work_date) AS DATE) AS month, employee_id, sum(hours) AS on_call_hours
+      FROM lines WHERE work_date IS NOT NULL AND is_on_call AND hours IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY month ORDER BY on_call_hours DESC, employee_id) AS INTEGER) AS rank
+      FROM e)
+SELECT month, rank, employee_id, on_call_hours FROM r WHERE rank <= 10"""
+
+TOP_WORKED_HOURS_EMPLOYEES_SQL = f"""WITH {LINES_CTE},
+e AS (SELECT employee_id, sum(hours) AS worked_hours, count(DISTINCT punch_apply_date) AS worked_days
+      FROM lines WHERE is_wrk GROUP BY 1 HAVING sum(hours) IS NOT NULL),
+r AS (SELECT *, CAST(row_number() OVER (ORDER BY worked_hours DESC, employee_id) AS INTEGER) AS rank FROM e)
+SELECT rank, employee_id, worked_hours, worked_days FROM r WHERE rank <= 20"""
+
+DAILY_STAFFING_BY_COST_CENTER_SQL = f"""WITH {LINES_CTE}
+SELECT cost_center, work_date, count(DISTINCT CASE WHEN is_wrk THEN employee_id END) AS workers,
+  count(DISTINCT CASE WHEN is_absent THEN employee_id END) AS absentees,
+  coalesce(sum(CASE WHEN is_wrk THEN hours END), 0) AS worked_hours, count(*) AS lines
+FROM lines WHERE work_date IS NOT NULL GROUP BY 1, 2"""
+
+PAYCODE_SUMMARY_BY_MONTH_SQL = f"""WITH {LINES_CTE}
+SELECT CAST(date_trunc('month', work_date) AS DATE) AS month, paycode, count(*) AS lines, sum(hours) AS hours,
+  count(DISTINCT employee_id) AS employees
+FROM lines WHERE work_date IS NOT NULL GROUP BY 1, 2"""
+
+ABSENCE_BY_WEEKDAY_SQL = f"""WITH {LINES_CTE}, {_DAYS.format(keys="")},
+k AS (SELECT CAST(isodow(work_date) AS INTEGER) AS weekday, count(*) AS scheduled_days,
+        count(*) FILTER (WHERE a) AS absent_days FROM d WHERE w OR a GROUP BY 1)
+SELECT weekday, scheduled_days, absent_days, absent_days / scheduled_days AS absence_rate FROM k"""
+
+MANAGER_TEAM_ABSENCE_SQL = f"""WITH {LINES_CTE}, {ROSTER_CTE}, {_DAYS.format(keys="")},
+m AS (SELECT employee_id, manager_employee_id AS manager_id FROM roster
+      WHERE manager_employee_id IS NOT NULL AND manager_employee_id NOT IN ('', '-')
+        AND manager_employee_id <> employee_id),
+k AS (SELECT manager_id, CAST(date_trunc('month', work_date) AS DATE) AS month,
+        count(DISTINCT employee_id) AS team_size, count(*) AS scheduled_days, count(*) FILTER (WHERE a) AS absent_days
+      FROM d JOIN m USING (employee_id) WHERE w OR a GROUP BY 1, 2)
+SELECT manager_id, month, team_size, scheduled_days, absent_days, absent_days / scheduled_days AS absence_rate FROM k"""
+
+CHARGE_COVERAGE_GAPS_SQL = f"""WITH {LINES_CTE}
+SELECT cost_center, work_date, count(DISTINCT CASE WHEN is_wrk THEN employee_id END) AS workers
+FROM lines WHERE work_date IS NOT NULL AND cost_center IS NOT NULL
+GROUP BY 1, 2 HAVING bool_or(is_wrk) AND NOT bool_or(is_charge)"""
+
+LATE_ARRIVING_LINES_SQL = f"""WITH {LINES_CTE}
+SELECT work_date, count(*) AS line_count,
+  count(*) FILTER (WHERE CAST(received_at AS DATE) - work_date > 1) AS late_count,
+  CAST(max(CAST(received_at AS DATE) - work_date) AS INTEGER) AS max_lag_days
+FROM lines WHERE work_date IS NOT NULL GROUP BY 1"""
+
+LOAD_CONTROL_TOTALS_SQL = f"""SELECT filename, paycode, count(*) AS line_count, sum({dec('hours_worked')}) AS hours_total,
+  count(*) FILTER (WHERE hours_worked IS NOT NULL AND {dec('hours_worked')} IS NULL) AS bad_hours,
+  min(received_at) AS first_received, max(received_at) AS last_received
+FROM timesheet_extract GROUP BY 1, 2"""
+
+ORPHAN_TIMESHEET_LINES_SQL = f"""WITH {LINES_CTE}
+SELECT employee_id, count(*) AS line_count, sum(hours) AS hours_total, min(work_date) AS first_date,
+  max(work_date) AS last_date
+FROM lines WHERE employee_id NOT IN (SELECT employee_id FROM employee_extract WHERE employee_id IS NOT NULL)
+GROUP BY 1"""
+
+EMPLOYEES_WITHOUT_TIMESHEETS_SQL = f"""WITH {ROSTER_CTE}
+SELECT employee_id, department_id, department_name, hire_date FROM roster
+WHERE terminated_date = '01-01-1700'
+  AND employee_id NOT IN (SELECT employee_id FROM timesheet_extract WHERE employee_id IS NOT NULL)"""
+
+LINES_OUTSIDE_EMPLOYMENT_SQL = f"""WITH {LINES_CTE}, {ROSTER_CTE},
+s AS (SELECT employee_id, {iso_date('hire_date')} AS hire,
+        CASE WHEN terminated_date <> '01-01-1700' THEN {us_date('terminated_date')} END AS term FROM roster),
+x AS (SELECT l.employee_id, l.work_date, l.paycode, l.filename,
+        CASE WHEN l.work_date < s.hire THEN 'before_hire' WHEN l.work_date > s.term THEN 'after_termination' END
+        AS problem
+      FROM lines l JOIN s USING (employee_id) WHERE l.work_date IS NOT NULL AND s.hire IS NOT NULL)
+SELECT * FROM x WHERE problem IS NOT NULL"""
