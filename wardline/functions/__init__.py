@@ -16,6 +16,8 @@ from wardline.functions.classify import (
 from wardline.functions.parsing import (
     blank_to_null,
     canonical_department_id,
+    clock_seconds,
+    clock_text,
     department_number,
     is_plain_decimal,
     is_punch_text,
@@ -27,12 +29,15 @@ from wardline.functions.parsing import (
     parse_punch,
     parse_us_date,
     punch_time_of_day,
+    time_of_day,
     week_start,
 )
 
 __all__ = [
     "blank_to_null",
     "canonical_department_id",
+    "clock_seconds",
+    "clock_text",
     "department_number",
     "is_active",
     "is_code",
@@ -51,5 +56,6 @@ __all__ = [
     "role_class",
     "shift_label",
     "status_label",
+    "time_of_day",
     "week_start",
 ]

@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 # A plain decimal number: optional sign, digits with an optional fraction.
 PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
-# A punch: yyyy?MM?dd HH:mm:ss where each ? is one of '-', '.' or '/'.
-PUNCH_TEXT = r"^([0-9]{4})[-./]([0-9]{2})[-./]([0-9]{2}) ([0-9]{2}:[0-9]{2}:[0-9]{2})$"
 
 
 def _col(c) -> Column:
@@ -49,14 +47,22 @@ def parse_decimal(c) -> Column:
     return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("double"))
 
 
+def _shape(c) -> Column:
+    """The text with every digit written as 9: a cheap test of a fixed layout."""
+    return F.translate(c, "0123456789", "9999999999")
+
+
 def parse_iso_date(c) -> Column:
     """A real calendar date written yyyy-MM-dd, else NULL."""
-    return F.try_to_date(_col(c), "yyyy-MM-dd")
+    c = _col(c)
+    return F.when(_shape(c) == F.lit("9999-99-99"), c.try_cast("date"))
 
 
 def parse_us_date(c) -> Column:
     """A real calendar date written MM-dd-yyyy, else NULL."""
-    return F.try_to_date(_col(c), "MM-dd-yyyy")
+    c = _col(c)
+    iso = F.concat(F.substring(c, 7, 4), F.lit("-"), F.substring(c, 1, 2), F.lit("-"), F.substring(c, 4, 2))
+    return F.when(_shape(c) == F.lit("99-99-9999"), iso.try_cast("date"))
 
 
 def parse_business_date(c) -> Column:
@@ -64,7 +70,12 @@ def parse_business_date(c) -> Column:
     return F.coalesce(parse_iso_date(c), parse_us_date(c))
 
 
+# A punch: yyyy?MM?dd HH:mm:ss where each ? is one of '-', '.' or '/'.
+PUNCH_TEXT = r"^[0-9]{4}[-./][0-9]{2}[-./][0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+
+
 def is_punch_text(c) -> Column:
+    """True when the text has the layout yyyy?MM?dd HH:mm:ss, ? one of '-', '.', '/'."""
     return _col(c).rlike(PUNCH_TEXT)
 
 
@@ -76,17 +87,17 @@ def parse_punch(c) -> Column:
     ``timestamp_ntz`` so the session time zone never shifts it.
     """
     c = _col(c)
-    normalised = F.regexp_replace(c, PUNCH_TEXT, "$1-$2-$3 $4")
-    return F.when(c.rlike(PUNCH_TEXT), normalised.try_cast("timestamp_ntz"))
+    return F.when(is_punch_text(c), F.translate(c, "./", "--").try_cast("timestamp_ntz"))
 
 
-def punch_time_of_day(c) -> Column:
-    """The HH:mm:ss time of day of a punch that reads, else NULL.
+def time_of_day(ts) -> Column:
+    """HH:mm:ss of a timestamp without time zone; zero-padded, so it sorts as a clock."""
+    return F.substring(_col(ts).cast("string"), 12, 8)
 
-    Zero-padded times compare correctly as text.
-    """
-    c = _col(c)
-    return F.when(parse_punch(c).isNotNull(), F.substring(c, 12, 8))
+
+def punch_time_of_day(c) -> Column:
+    """The HH:mm:ss time of day of a punch that reads, else NULL."""
+    return time_of_day(parse_punch(c))
 
 
 def canonical_department_id(c) -> Column:
@@ -107,3 +118,22 @@ def month_start(d) -> Column:
 def week_start(d) -> Column:
     """The Monday on or before a date."""
     return F.date_trunc("week", _col(d)).cast("date")
+
+
+def clock_seconds(ts) -> Column:
+    """Seconds since midnight of a timestamp, as an int.
+
+    Clock times are aggregated as ints so min/max stay in hash aggregation;
+    ``clock_text`` turns the result back into HH:mm:ss.
+    """
+    ts = _col(ts)
+    return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
+def clock_text(seconds) -> Column:
+    """HH:mm:ss text of a seconds-since-midnight int; NULL stays NULL."""
+    s = _col(seconds)
+    return F.when(
+        s.isNotNull(),
+        F.format_string("%02d:%02d:%02d", (s / 3600).cast("int"), ((s % 3600) / 60).cast("int"), s % 60),
+    )

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from wardline import config
 from wardline.functions import (
+    clock_seconds,
     is_code,
     parse_business_date,
     parse_decimal,
     parse_punch,
-    punch_time_of_day,
+    time_of_day,
 )
 
 
@@ -20,19 +21,27 @@ def typed_lines(timesheets: DataFrame) -> DataFrame:
 
     work_date: business date (yyyy-MM-dd or MM-dd-yyyy), else NULL.
     hours: stated hours as a double when they read as a plain decimal.
-    in_ts/out_ts: punch timestamps; in_time/out_time: their HH:mm:ss.
+    in_ts/out_ts: punch timestamps; in_time/out_time: their HH:mm:ss;
+    in_secs/out_secs: the same clock times as seconds since midnight.
     is_wrk, is_break, is_absent, is_charge, is_on_call: exact pay code tests.
     Unused columns are pruned by the optimizer, so adding them is free.
     """
     pc = F.col("paycode")
-    return timesheets.select(
+    parsed = timesheets.select(
         "*",
         parse_business_date("punch_apply_date").alias("work_date"),
         parse_decimal("hours_worked").alias("hours"),
         parse_punch("punch_in_time").alias("in_ts"),
         parse_punch("punch_out_time").alias("out_ts"),
-        punch_time_of_day("punch_in_time").alias("in_time"),
-        punch_time_of_day("punch_out_time").alias("out_time"),
+    )
+    # A second projection derives from the parsed punches, so each punch is
+    # parsed once (the optimizer keeps costly expressions from being copied).
+    return parsed.select(
+        "*",
+        time_of_day("in_ts").alias("in_time"),
+        time_of_day("out_ts").alias("out_time"),
+        clock_seconds("in_ts").alias("in_secs"),
+        clock_seconds("out_ts").alias("out_secs"),
         is_code(pc, config.WORK).alias("is_wrk"),
         is_code(pc, config.BREAK).alias("is_break"),
         is_code(pc, config.ABSENT).alias("is_absent"),

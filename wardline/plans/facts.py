@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wardline import config
 from wardline.functions import (
+    clock_text,
     is_code,
     is_weekend,
     parse_decimal,
@@ -19,7 +20,7 @@ from wardline.functions import (
     shift_label,
     status_label,
 )
-from wardline.operators.lines import sum_when, sum_when_or_zero, typed_lines
+from wardline.operators.lines import typed_lines
 from wardline.operators.roster import current_roster
 from wardline.plans.dimensions import (
     build_dim_department,
@@ -39,8 +40,8 @@ def _day_measures(is_wrk, is_absent, is_break, is_charge, is_on_call, agg):
     hours = F.col("hours")
     return [
         agg(F.sum(F.when(is_wrk, hours))).alias("hours_worked"),
-        agg(F.min(F.when(is_wrk, F.col("in_time")))).alias("punch_in_time"),
-        agg(F.max(F.when(is_wrk, F.col("out_time")))).alias("punch_out_time"),
+        clock_text(agg(F.min(F.when(is_wrk, F.col("in_secs"))))).alias("punch_in_time"),
+        clock_text(agg(F.max(F.when(is_wrk, F.col("out_secs"))))).alias("punch_out_time"),
         (~agg(F.bool_or(is_absent))).alias("attendance"),
         agg(F.bool_or(is_break)).alias("has_taken_break"),
         F.coalesce(agg(F.sum(F.when(is_break, hours))), F.lit(0.0)).alias("break_hour"),
@@ -81,21 +82,6 @@ def build_team_line_count(timesheets: DataFrame) -> DataFrame:
     )
 
 
-def absent_team_counts(typed: DataFrame) -> DataFrame:
-    """Distinct absent employees per (cost_center, work_date), both non-NULL.
-
-    The hot float-pool cost centre is pre-aggregated map-side: the distinct
-    step shuffles on (cost centre, date, employee), not on the hot key alone.
-    """
-    return (
-        typed.where(F.col("is_absent") & F.col("cost_center").isNotNull() & F.col("work_date").isNotNull())
-        .select("cost_center", "work_date", "employee_id")
-        .distinct()
-        .groupBy("cost_center", "work_date")
-        .agg(F.count(F.lit(1)).alias("absent_employees"))
-    )
-
-
 def build_fact_employee(numbered: DataFrame, dim_department: DataFrame, dim_role: DataFrame,
                         dim_status: DataFrame) -> DataFrame:
     """One typed row per roster employee with department, role and status keys.
@@ -140,25 +126,14 @@ def build_fact_employee(numbered: DataFrame, dim_department: DataFrame, dim_role
     )
 
 
-def build_fact_timesheet(timesheets: DataFrame, fact_employee: DataFrame, dim_shift: DataFrame,
-                         dim_period: DataFrame) -> DataFrame:
-    """Each line of a known employee with its day's measures and keys.
+def day_lines(timesheets: DataFrame) -> DataFrame:
+    """Every timesheet line with its day's measures, partitioned by employee.
 
-    Plan: lines join the employee lookup on the client id (dropping unknown
-    employees); the day measures are windows over (employee, date), which
-    reuse the join's partitioning on employee_id; absent teammates come from a
-    per-(cost centre, date) aggregate of all lines joined back.  Team counts
-    use every line, known employee or not.
+    The lines are shuffled once, on employee_id; the day windows over
+    (employee, date) and (employee, date, cost centre) and the join to the
+    employee lookup all reuse that partitioning.
     """
-    t = typed_lines(timesheets)
-    people = fact_employee.select(
-        F.col("client_employee_id").alias("employee_id"), F.col("employee_id").alias("employee_key")
-    ).join(
-        dim_period.select(F.col("client_employee_id").alias("employee_id"), F.col("id").alias("time_period_id")),
-        "employee_id",
-        "left",
-    )
-    known = t.join(people, "employee_id", "inner")
+    t = typed_lines(timesheets).repartition("employee_id")
     day = Window.partitionBy("employee_id", "work_date")
     measures = _day_measures(
         F.col("is_wrk"), F.col("is_absent"), F.col("is_break"), F.col("is_charge"), F.col("is_on_call"),
@@ -167,18 +142,51 @@ def build_fact_timesheet(timesheets: DataFrame, fact_employee: DataFrame, dim_sh
     self_absent = F.max(F.col("is_absent").cast("int")).over(
         Window.partitionBy("employee_id", "work_date", "cost_center")
     )
-    lines = known.select(
-        "employee_id", "employee_key", "time_period_id", "work_date", "cost_center", "paycode",
-        *measures,
+    lines = t.select(
+        "employee_id", "work_date", "cost_center", "paycode", "is_absent", *measures,
         self_absent.alias("self_absent"),
     )
-    team = absent_team_counts(t)
-    shifts = F.broadcast(dim_shift.select(F.col("id").alias("shift_type_id"), F.col("name").alias("shift_name")))
-    with_team = lines.join(team, ["cost_center", "work_date"], "left")
-    with_shift = with_team.withColumn("shift_name", shift_label("punch_in_time")).join(
-        shifts, "shift_name", "left"
+    return lines.withColumn("shift_name", shift_label("punch_in_time"))
+
+
+def absent_team_counts(timesheets: DataFrame) -> DataFrame:
+    """Distinct absent employees per (cost_center, work_date), both non-NULL, over all lines.
+
+    Reads only the four columns it needs, with the pay-code filter pushed to
+    the scan; the distinct step combines map-side and shuffles on (cost
+    centre, date, employee), so the hot float-pool cost centre is spread out.
+    """
+    typed = typed_lines(timesheets)
+    return (
+        typed.where(F.col("is_absent") & F.col("cost_center").isNotNull() & F.col("work_date").isNotNull())
+        .select("cost_center", "work_date", "employee_id")
+        .distinct()
+        .groupBy("cost_center", "work_date")
+        .agg(F.count(F.lit(1)).alias("absent_employees"))
+    )
+
+
+def fact_from_days(days: DataFrame, team: DataFrame, fact_employee: DataFrame, dim_shift: DataFrame,
+                   dim_period: DataFrame) -> DataFrame:
+    """Fact rows from day lines: known employees only, with keys and team counts.
+
+    Team counts use every line, known employee or not.  The employee lookup
+    is joined shuffle-hash on the client id, which the day lines are already
+    partitioned by, so the lines are not shuffled again; it grows with the
+    roster, so it is never broadcast blindly.
+    """
+    people = fact_employee.select(
+        F.col("client_employee_id").alias("employee_id"), F.col("employee_id").alias("employee_key")
+    ).join(
+        dim_period.select(F.col("client_employee_id").alias("employee_id"), F.col("id").alias("time_period_id")),
+        "employee_id",
+        "left",
     )
-    return with_shift.select(
+    known = days.join(people.hint("shuffle_hash"), "employee_id", "inner")
+    # The shift dimension holds at most three labels.
+    shifts = F.broadcast(dim_shift.select(F.col("id").alias("shift_type_id"), F.col("name").alias("shift_name")))
+    joined = known.join(team, ["cost_center", "work_date"], "left").join(shifts, "shift_name", "left")
+    return joined.select(
         F.col("employee_key").cast("int").alias("employee_id"),
         "work_date",
         F.col("cost_center").alias("department_id"),
@@ -187,7 +195,7 @@ def build_fact_timesheet(timesheets: DataFrame, fact_employee: DataFrame, dim_sh
         "punch_in_time",
         "punch_out_time",
         F.col("time_period_id").cast("int"),
-        (~is_code("paycode", config.ABSENT)).alias("attendance"),
+        (~F.col("is_absent")).alias("attendance"),
         F.col("paycode").alias("work_code"),
         "has_taken_break",
         "break_hour",
@@ -202,6 +210,13 @@ def build_fact_timesheet(timesheets: DataFrame, fact_employee: DataFrame, dim_sh
     ).select(*FACT_TIMESHEET_COLUMNS)
 
 
+def build_fact_timesheet(timesheets: DataFrame, fact_employee: DataFrame, dim_shift: DataFrame,
+                         dim_period: DataFrame) -> DataFrame:
+    """Each line of a known employee with its day's measures and keys."""
+    return fact_from_days(day_lines(timesheets), absent_team_counts(timesheets), fact_employee, dim_shift,
+                          dim_period)
+
+
 def build_star(employees: DataFrame, timesheets: DataFrame) -> dict[str, DataFrame]:
     """All dimensions and both facts from the two extracts, with agreeing keys."""
     numbered = numbered_roster(current_roster(employees))
