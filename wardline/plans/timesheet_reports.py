@@ -295,6 +295,22 @@ def build_lines_outside_employment(timesheets: DataFrame, roster: DataFrame) ->
     )
 
 
+def build_leave_days_by_code_month(timesheets: DataFrame) -> DataFrame:
+    """Employee-days of each leave or other non-working pay code per cost centre and month.
+
+    Pay codes are compared exactly; the five codes with their own meaning
+    (WRK, BREAK, ABSENT, CHARGE, ON_CALL) and NULL are left out.
+    """
+    leave = dated_lines(timesheets).where(
+        F.col("paycode").isNotNull() & ~F.col("paycode").isin(*config.MEANINGFUL_PAYCODES)
+    )
+    days = leave.select("cost_center", "paycode", month_start("work_date").alias("month"), "employee_id",
+                        "work_date").distinct()
+    return days.groupBy("cost_center", "paycode", "month").agg(
+        F.count(F.lit(1)).alias("leave_days"), F.count_distinct("employee_id").alias("employees")
+    )
+
+
 # ---------------------------------------------------------------- runners
 
 
@@ -401,6 +417,11 @@ def employees_without_timesheets(spark: SparkSession, folder: str) -> DataFrame:
     return build_employees_without_timesheets(_roster(spark, folder), _ts(spark, folder))
 
 
+def leave_days_by_code_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Leave employee-days per cost centre, pay code and month."""
+    return build_leave_days_by_code_month(_ts(spark, folder))
+
+
 def lines_outside_employment(spark: SparkSession, folder: str) -> DataFrame:
     """Lines dated before the employee's hire or after their termination."""
     return build_lines_outside_employment(_ts(spark, folder), _roster(spark, folder))
@@ -546,3 +567,9 @@ x AS (SELECT l.employee_id, l.work_date, l.paycode, l.filename,
         AS problem
       FROM lines l JOIN s USING (employee_id) WHERE l.work_date IS NOT NULL AND s.hire IS NOT NULL)
 SELECT * FROM x WHERE problem IS NOT NULL"""
+
+LEAVE_DAYS_BY_CODE_MONTH_SQL = f"""WITH {LINES_CTE},
+d AS (SELECT DISTINCT cost_center, paycode, CAST(date_trunc('month', work_date) AS DATE) AS month, employee_id, work_date
+      FROM lines WHERE work_date IS NOT NULL AND paycode IS NOT NULL
+        AND paycode NOT IN ('WRK', 'BREAK', 'ABSENT', 'CHARGE', 'ON_CALL'))
+SELECT cost_center, paycode, month, count(*) AS leave_days, count(DISTINCT employee_id) AS employees FROM d GROUP BY 1, 2, 3"""
