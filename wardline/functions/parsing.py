@@ -47,22 +47,37 @@ def parse_decimal(c) -> Column:
     return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("double"))
 
 
-def _shape(c) -> Column:
-    """The text with every digit written as 9: a cheap test of a fixed layout."""
-    return F.translate(c, "0123456789", "9999999999")
+def _is_digit(c, pos: int) -> Column:
+    ch = F.substring(c, pos, 1)
+    return (ch >= F.lit("0")) & (ch <= F.lit("9"))
+
+
+def _has_date_layout(c, dashes: tuple[int, int]) -> Column:
+    """Ten characters with '-' at the given positions and digits at both ends.
+
+    Together with ``try_cast`` to date, which rejects anything else that is
+    not a real date, this tests the layout without a regular expression.
+    """
+    return (
+        (F.length(c) == 10)
+        & (F.substring(c, dashes[0], 1) == F.lit("-"))
+        & (F.substring(c, dashes[1], 1) == F.lit("-"))
+        & _is_digit(c, 1)
+        & _is_digit(c, 10)
+    )
 
 
 def parse_iso_date(c) -> Column:
     """A real calendar date written yyyy-MM-dd, else NULL."""
     c = _col(c)
-    return F.when(_shape(c) == F.lit("9999-99-99"), c.try_cast("date"))
+    return F.when(_has_date_layout(c, (5, 8)) & _is_digit(c, 6) & _is_digit(c, 9), c.try_cast("date"))
 
 
 def parse_us_date(c) -> Column:
     """A real calendar date written MM-dd-yyyy, else NULL."""
     c = _col(c)
     iso = F.concat(F.substring(c, 7, 4), F.lit("-"), F.substring(c, 1, 2), F.lit("-"), F.substring(c, 4, 2))
-    return F.when(_shape(c) == F.lit("99-99-9999"), iso.try_cast("date"))
+    return F.when(_has_date_layout(c, (3, 6)) & _is_digit(c, 4) & _is_digit(c, 7), iso.try_cast("date"))
 
 
 def parse_business_date(c) -> Column:
@@ -87,7 +102,8 @@ def parse_punch(c) -> Column:
     ``timestamp_ntz`` so the session time zone never shifts it.
     """
     c = _col(c)
-    return F.when(is_punch_text(c), F.translate(c, "./", "--").try_cast("timestamp_ntz"))
+    normalised = F.concat(F.substring(c, 1, 4), F.lit("-"), F.substring(c, 6, 2), F.lit("-"), F.substring(c, 9, 11))
+    return F.when(is_punch_text(c), normalised.try_cast("timestamp_ntz"))
 
 
 def time_of_day(ts) -> Column:
