@@ -132,26 +132,42 @@ def build_check_primary_keys(star: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def orphan_keys(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str, name: str) -> DataFrame:
+def orphan_keys(child: DataFrame, child_keys: list[str], parents: list[tuple[DataFrame, str]],
+                names: list[str]) -> DataFrame:
     """Non-NULL child keys without a parent row, with the child rows holding each.
 
-    The child is aggregated to one row per key before the anti-join, so the
-    large fact side is reduced map-side and the join sees distinct keys only.
+    The child is read once: every row emits one (constraint, key) pair per
+    foreign-key column, the pairs are counted with map-side combining, and a
+    single anti-join against the parents' keys (tagged with the same
+    constraint names) leaves the orphans.  Keys compare as exact text.
     """
-    keys = child.where(F.col(child_key).isNotNull()).groupBy(F.col(child_key).alias("k")).agg(
-        F.count(F.lit(1)).alias("child_rows")
-    )
-    parents = parent.select(F.col(parent_key).alias("k")).where(F.col("k").isNotNull()).distinct()
-    return keys.join(parents, "k", "left_anti").select(
-        F.lit(name).alias("constraint_name"), F.col("k").cast("string").alias("key_value"), "child_rows"
+    pairs = F.array(*[
+        F.struct(F.lit(n).alias("constraint_name"), F.col(k).cast("string").alias("key_value"))
+        for n, k in zip(names, child_keys)
+    ])
+    counts = (
+        child.select(F.explode(pairs).alias("p"))
+        .select("p.*")
+        .where(F.col("key_value").isNotNull())
+        .groupBy("constraint_name", "key_value")
+        .agg(F.count(F.lit(1)).alias("child_rows"))
     )
+    parent_keys = reduce(DataFrame.unionByName, [
+        parent.select(F.lit(n).alias("constraint_name"), F.col(k).cast("string").alias("key_value"))
+        for n, (parent, k) in zip(names, parents)
+    ]).where(F.col("key_value").isNotNull()).distinct()
+    return counts.join(parent_keys, ["constraint_name", "key_value"], "left_anti")
 
 
 def build_check_foreign_keys(star: dict[str, DataFrame]) -> DataFrame:
-    parts = [
-        orphan_keys(star[ct], ck, star[pt], pk, f"{ct}.{ck}") for ct, ck, pt, pk in FOREIGN_KEYS
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    parts = []
+    for child in ("fact_employee", "fact_timesheet"):
+        fks = [fk for fk in FOREIGN_KEYS if fk[0] == child]
+        parts.append(orphan_keys(
+            star[child], [ck for _, ck, _, _ in fks], [(star[pt], pk) for _, _, pt, pk in fks],
+            [f"{ct}.{ck}" for ct, ck, _, _ in fks],
+        ))
+    return reduce(DataFrame.unionByName, parts).select("constraint_name", "key_value", "child_rows")
 
 
 def copy_groups(timesheets: DataFrame) -> DataFrame:
