@@ -123,3 +123,37 @@ def test_stage_the_delivered_table(spark, small_folder):
     assert emp.columns == list(EMPLOYEE_COLUMNS) + ["filename"]
     assert emp.count() > 0 and ts.count() > 0
     assert emp.where("employee_id = ''").count() == 0
+
+
+def test_native_readers_agree_with_body_parsing(spark, scratch):
+    from wardline.sources.delivered import read_feed
+
+    csv_body = "\r\n".join([HEADER, _csv_line(ROW_A), ",".join(ROW_A[:5]), _csv_line(ROW_B)])
+    bodies = {"n 1+x.csv": csv_body, "n2.json": _json([ROW_A, ROW_B], reorder=True),
+              "n3.xml": _xml([ROW_A, ROW_B], reorder=True)}
+    for name, body in bodies.items():
+        with open(os.path.join(scratch, name), "w") as f:
+            f.write(body)
+    native = {}
+    quarantined = 0
+    for fmt in ("csv", "json", "xml"):
+        paths = [os.path.join(scratch, n) for n in bodies if n.endswith(fmt)]
+        rows, bad = read_feed(spark, paths, fmt, "employees")
+        native[fmt] = sorted(tuple(r) for r in rows.collect())
+        quarantined += bad.count()
+    parsed, parsed_bad = stage_delivered_files(_files(spark, [(n, n.rsplit(".", 1)[1], b) for n, b in bodies.items()]),
+                                               "employees")
+    expected = sorted(tuple(r) for r in parsed.collect())
+    assert sorted(native["csv"] + native["json"] + native["xml"]) == expected
+    assert quarantined == parsed_bad.count() == 1
+    with pytest.raises(UnknownFormat):
+        read_feed(spark, [os.path.join(scratch, "n2.json")], "yaml", "employees")
+
+
+def test_create_tables_is_idempotent(spark, scratch):
+    from wardline.sources.sinks import create_tables
+
+    names = create_tables(spark, scratch)
+    again = create_tables(spark, scratch)
+    assert names == again and len(names) == 11
+    assert spark.read.parquet(os.path.join(scratch, "fact_timesheet")).columns[-1] == "num_teammates_absent"

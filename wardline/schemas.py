@@ -118,3 +118,26 @@ TIMESHEET_DAILY_COLUMNS = (
     "was_on_call",
     "on_call_hour",
 )
+
+FACT_TIMESHEET = T.StructType(
+    [
+        T.StructField("employee_id", T.IntegerType()),
+        T.StructField("work_date", T.DateType()),
+        T.StructField("department_id", T.StringType()),
+        T.StructField("hours_worked", T.DoubleType()),
+        T.StructField("shift_type_id", T.IntegerType()),
+        T.StructField("punch_in_time", T.StringType()),
+        T.StructField("punch_out_time", T.StringType()),
+        T.StructField("time_period_id", T.IntegerType()),
+        T.StructField("attendance", T.BooleanType()),
+        T.StructField("work_code", T.StringType()),
+        T.StructField("has_taken_break", T.BooleanType()),
+        T.StructField("break_hour", T.DoubleType()),
+        T.StructField("was_charge", T.BooleanType()),
+        T.StructField("charge_hour", T.DoubleType()),
+        T.StructField("was_on_call", T.BooleanType()),
+        T.StructField("on_call_hour", T.DoubleType()),
+        T.StructField("is_weekend", T.BooleanType()),
+        T.StructField("num_teammates_absent", T.IntegerType()),
+    ]
+)

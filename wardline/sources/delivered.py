@@ -146,3 +146,52 @@ def read_delivered_files(spark: SparkSession, paths: list[str], feed: str) -> Da
         F.lower(F.regexp_extract(name, r"\.([A-Za-z0-9]+)$", 1)).alias("file_format"),
         "body",
     )
+
+
+def _file_name(path_col):
+    """The delivered file name from a file path: last segment, URL-decoded, '+' kept."""
+    last = F.regexp_extract(path_col, r"([^/]+)$", 1)
+    return F.url_decode(F.regexp_replace(last, r"\+", "%2B"))
+
+
+def read_feed(spark: SparkSession, paths: list[str], file_format: str, feed: str) -> tuple[DataFrame, DataFrame]:
+    """Read one feed's files of one format with Spark's own readers.
+
+    CSV is read with its header and split across tasks like any text file;
+    JSON arrays are read with ``multiLine``; XML with the feed's record tag.
+    Fields bind by name.  Returns (rows, quarantine): rows hold the feed's
+    columns as text plus filename, '' as NULL; CSV lines the parser marks as
+    malformed (a wrong field count) go to the quarantine.  Any other format
+    raises ``UnknownFormat``.
+    """
+    columns, _, record_tag = FEEDS[feed]
+    fmt = (file_format or "").lower()
+    if fmt not in SUPPORTED_FORMATS:
+        raise UnknownFormat(f"unknown file format: {file_format!r}")
+    text = ", ".join(f"`{c}` string" for c in columns)
+    if fmt == "csv":
+        raw = (
+            spark.read.schema(f"{text}, _corrupt_record string")
+            .options(header=True, enforceSchema=False, mode="PERMISSIVE", escape='"',
+                     columnNameOfCorruptRecord="_corrupt_record")
+            .csv(paths)
+        )
+    elif fmt == "json":
+        raw = spark.read.schema(text).options(multiLine=True).json(paths)
+    else:
+        raw = spark.read.schema(text).options(rowTag=record_tag).format("xml").load(paths)
+    named = raw.select("*", _file_name(F.col("_metadata.file_path")).alias("filename"))
+    if fmt == "csv":
+        # Both branches reference every column, so the parser always reads
+        # whole lines: with only some columns selected a short line could pass
+        # unnoticed, and the corrupt-record column may not be read alone.
+        whole = F.concat_ws("\u0001", *[F.col(c) for c in columns])
+        named = named.select("*", F.coalesce(F.col("_corrupt_record"), F.when(F.length(whole) < 0, whole)).alias("_bad"))
+        bad = named.where(F.col("_bad").isNotNull())
+        quarantined = bad.select("filename", F.lit(None).cast("long").alias("line_number"),
+                                 F.col("_bad").alias("line"), F.lit("wrong_field_count").alias("reason"))
+        named = named.where(F.col("_bad").isNull())
+    else:
+        quarantined = spark.createDataFrame([], "filename string, line_number long, line string, reason string")
+    rows = named.select(*[blank_to_null(F.col(c)).alias(c) for c in columns], "filename")
+    return rows, quarantined
