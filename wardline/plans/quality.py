@@ -53,16 +53,19 @@ def _value_rules(table: str):
 def value_violations(rows: DataFrame, table: str) -> DataFrame:
     """One row per (input row, column, problem) that breaks a value rule.
 
-    All rules run in a single pass: each row builds an array of its
-    violations, which is filtered and exploded; nothing is shuffled.
+    All rules run in a single pass without a shuffle.  Rows that break no
+    rule (nearly all) are dropped by one generated predicate first; only
+    the rest build and explode their array of violations.
     """
+    rules = _value_rules(table)
     found = F.array(
         *[
             F.when(cond, F.struct(F.lit(c).alias("column_name"), F.lit(p).alias("problem"), F.col(c).alias("value")))
-            for c, p, cond in _value_rules(table)
+            for c, p, cond in rules
         ]
     )
-    exploded = rows.select(
+    any_rule = reduce(lambda a, b: a | b, [F.coalesce(cond, F.lit(False)) for _, _, cond in rules])
+    exploded = rows.where(any_rule).select(
         "employee_id", "filename", F.explode(F.filter(found, lambda v: v.isNotNull())).alias("v")
     )
     return exploded.select(
