@@ -30,7 +30,7 @@ from wardline.plans.dimensions import (
     build_dim_period,
     numbered_roster,
 )
-from wardline.schemas import FACT_TIMESHEET_COLUMNS, TIMESHEET_DAILY_COLUMNS
+from wardline.schemas import FACT_TIMESHEET_COLUMNS, TIMESHEET_COLUMNS, TIMESHEET_DAILY_COLUMNS
 from wardline.sources.extracts import employee_extract, timesheet_extract
 from wardline.plans.sql_fragments import LINES_CTE, ROSTER_CTE, dec, dept, shift
 
@@ -129,11 +129,14 @@ def build_fact_employee(numbered: DataFrame, dim_department: DataFrame, dim_role
 def day_lines(timesheets: DataFrame) -> DataFrame:
     """Every timesheet line with its day's measures, partitioned by employee.
 
-    The lines are shuffled once, on employee_id; the day windows over
-    (employee, date) and (employee, date, cost centre) and the join to the
-    employee lookup all reuse that partitioning.
+    The raw lines are shuffled once, on employee_id, and parsed after the
+    exchange: raw text is narrower than raw plus parsed columns, and the
+    parse runs on every shuffle partition.  The day windows over (employee,
+    date) and (employee, date, cost centre) and the join to the employee
+    lookup all reuse that partitioning.
     """
-    t = typed_lines(timesheets).repartition("employee_id")
+    raw = timesheets.select(*TIMESHEET_COLUMNS).repartition("employee_id")
+    t = typed_lines(raw)
     day = Window.partitionBy("employee_id", "work_date")
     measures = _day_measures(
         F.col("is_wrk"), F.col("is_absent"), F.col("is_break"), F.col("is_charge"), F.col("is_on_call"),

@@ -12,13 +12,30 @@ from wardline.sources.extracts import timesheet_extract
 from wardline.plans.sql_fragments import LINES_CTE
 
 
+def by_employee(timesheets: DataFrame, paycodes: tuple[str, ...] | None = None, keys=("employee_id",)) -> DataFrame:
+    """Raw lines (optionally of some pay codes) shuffled once by ``keys``, then typed.
+
+    Everything these reports do afterwards (per-day aggregates, windows
+    over an employee, exploding and de-duplicating) is keyed by the
+    employee, so it runs inside these partitions without another exchange,
+    and only the narrow raw text crosses the network.
+    """
+    raw = timesheets
+    if paycodes is not None:
+        raw = raw.where(F.col("paycode").isin(*paycodes))
+    cols = ["employee_id", "cost_center", "punch_in_time", "punch_out_time", "punch_apply_date", "hours_worked",
+            "paycode"]
+    return typed_lines(raw.select(*cols).repartition(*keys))
+
+
 def _hours_between(a, b):
     """(b - a) in hours for two timestamps."""
     return F.expr("timestampdiff(MICROSECOND, {}, {})".format(a, b)) / F.lit(3_600_000_000.0)
 
 
 def build_longest_work_streak(timesheets: DataFrame) -> DataFrame:
-    worked = dated_lines(timesheets).where(F.col("is_wrk")).select("employee_id", "work_date").distinct()
+    worked = by_employee(timesheets, ("WRK",)).where(F.col("work_date").isNotNull()).select(
+        "employee_id", "work_date").distinct()
     runs = date_runs(worked, "employee_id", "work_date").groupBy("employee_id", "run_id").agg(
         F.count(F.lit(1)).cast("int").alias("days"), F.min("work_date").alias("start"), F.max("work_date").alias("end")
     )
@@ -33,7 +50,8 @@ def build_longest_work_streak(timesheets: DataFrame) -> DataFrame:
 
 
 def build_absence_episodes(timesheets: DataFrame) -> DataFrame:
-    days = dated_lines(timesheets).groupBy("employee_id", "work_date").agg(
+    lines = by_employee(timesheets, ("ABSENT", "WRK")).where(F.col("work_date").isNotNull())
+    days = lines.groupBy("employee_id", "work_date").agg(
         F.bool_or(F.col("is_absent")).alias("absent"), F.bool_or(F.col("is_wrk")).alias("worked")
     )
     absent = days.where(F.col("absent"))
@@ -47,7 +65,9 @@ def build_absence_episodes(timesheets: DataFrame) -> DataFrame:
 
 
 def build_short_rest_violations(timesheets: DataFrame, min_rest: float = DEFAULT_RULES.min_rest_hours) -> DataFrame:
-    wrk = dated_lines(timesheets).where(F.col("is_wrk") & F.col("in_ts").isNotNull() & F.col("out_ts").isNotNull())
+    wrk = by_employee(timesheets, ("WRK",)).where(
+        F.col("work_date").isNotNull() & F.col("in_ts").isNotNull() & F.col("out_ts").isNotNull()
+    )
     shifts = wrk.groupBy("employee_id", "work_date").agg(
         F.min("in_ts").alias("shift_start"), F.max("out_ts").alias("shift_end")
     )
@@ -90,9 +110,10 @@ def build_hours_punch_mismatch(timesheets: DataFrame, tolerance: float = DEFAULT
 
 
 def build_hourly_census(timesheets: DataFrame) -> DataFrame:
-    lines = typed_lines(timesheets).where(
-        F.col("is_wrk") & F.col("cost_center").isNotNull() & (F.col("out_ts") > F.col("in_ts"))
-    )
+    # Shuffled by cost centre and employee: the hot float-pool cost centre is
+    # spread over its employees, and the exploded hours never cross the network.
+    lines = by_employee(timesheets.where(F.col("cost_center").isNotNull()), ("WRK",),
+                        keys=("cost_center", "employee_id")).where(F.col("out_ts") > F.col("in_ts"))
     on_clock = lines.select(
         "cost_center", "employee_id", F.explode(hour_starts(F.col("in_ts"), F.col("out_ts"))).alias("hour_start")
     ).distinct()
