@@ -35,9 +35,9 @@ def test_scans_are_pruned_and_filtered(spark, small_folder):
     assert "ReadSchema: struct<cost_center:string,punch_apply_date:string>" in plan
 
 
-def test_fact_lines_are_shuffled_once_and_never_broadcast(spark, small_folder):
-    plan = facts.fact_timesheet(spark, small_folder)._jdf.queryExecution().executedPlan().toString()
-    full_scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "hours_worked" in line]
-    assert len(full_scans) == 1
-    broadcasts = plan.split("BroadcastExchange")[1:]
-    assert not any("hours_worked" in b.split("Exchange")[0] for b in broadcasts)
+def test_fact_lines_join_their_day_without_broadcast(spark, small_folder):
+    plan = _plan(facts.fact_timesheet(spark, small_folder))
+    assert "SortMergeJoin [line_employee" in plan
+    assert "BroadcastHashJoin [line_employee" not in plan
+    # Day measures are a map-side-combined aggregate, not a window over the lines.
+    assert "Window [sum" not in plan

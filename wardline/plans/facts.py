@@ -1,13 +1,15 @@
 """Fact tables: employees, daily timesheet measures and timesheet lines.
 
 Day measures are computed once per (employee, business date) in a single
-conditional aggregate (or the same expressions over a window), never by
-joining separate per-code aggregates, so every line is scanned once.
+conditional aggregate, never by joining separate per-code aggregates, and
+joined back to the lines on employee and date.  Aggregates combine map-side
+and joins are left to adaptive execution, so a hot employee, cost centre or
+day is pre-aggregated or split rather than sent whole to one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline import config
@@ -30,7 +32,7 @@ from wardline.plans.dimensions import (
     build_dim_period,
     numbered_roster,
 )
-from wardline.schemas import FACT_TIMESHEET_COLUMNS, TIMESHEET_COLUMNS, TIMESHEET_DAILY_COLUMNS
+from wardline.schemas import FACT_TIMESHEET_COLUMNS, TIMESHEET_DAILY_COLUMNS
 from wardline.sources.extracts import employee_extract, timesheet_extract
 from wardline.plans.sql_fragments import LINES_CTE, ROSTER_CTE, dec, dept, shift
 
@@ -126,30 +128,23 @@ def build_fact_employee(numbered: DataFrame, dim_department: DataFrame, dim_role
     )
 
 
-def day_lines(timesheets: DataFrame) -> DataFrame:
-    """Every timesheet line with its day's measures, partitioned by employee.
+def day_measures(timesheets: DataFrame) -> DataFrame:
+    """One row per (employee_id, work_date) with the day measures and shift.
 
-    The raw lines are shuffled once, on employee_id, and parsed after the
-    exchange: raw text is narrower than raw plus parsed columns, and the
-    parse runs on every shuffle partition.  The day windows over (employee,
-    date) and (employee, date, cost centre) and the join to the employee
-    lookup all reuse that partitioning.
+    A single conditional aggregate, combined map-side before its shuffle,
+    so a hot employee-day collapses to one row per task.  absent_centers
+    lists the cost centres where the employee has an ABSENT line that day
+    (a handful at most), for the teammate count.
     """
-    raw = timesheets.select(*TIMESHEET_COLUMNS).repartition("employee_id")
-    t = typed_lines(raw)
-    day = Window.partitionBy("employee_id", "work_date")
+    t = typed_lines(timesheets)
     measures = _day_measures(
         F.col("is_wrk"), F.col("is_absent"), F.col("is_break"), F.col("is_charge"), F.col("is_on_call"),
-        lambda e: e.over(day),
-    )
-    self_absent = F.max(F.col("is_absent").cast("int")).over(
-        Window.partitionBy("employee_id", "work_date", "cost_center")
+        lambda e: e,
     )
-    lines = t.select(
-        "employee_id", "work_date", "cost_center", "paycode", "is_absent", *measures,
-        self_absent.alias("self_absent"),
+    daily = t.groupBy("employee_id", "work_date").agg(
+        *measures, F.collect_set(F.when(F.col("is_absent"), F.col("cost_center"))).alias("absent_centers")
     )
-    return lines.withColumn("shift_name", shift_label("punch_in_time"))
+    return daily.withColumn("shift_name", shift_label("punch_in_time"))
 
 
 def absent_team_counts(timesheets: DataFrame) -> DataFrame:
@@ -169,14 +164,17 @@ def absent_team_counts(timesheets: DataFrame) -> DataFrame:
     )
 
 
-def fact_from_days(days: DataFrame, team: DataFrame, fact_employee: DataFrame, dim_shift: DataFrame,
-                   dim_period: DataFrame) -> DataFrame:
-    """Fact rows from day lines: known employees only, with keys and team counts.
+def fact_from_days(timesheets: DataFrame, daily: DataFrame, team: DataFrame, fact_employee: DataFrame,
+                   dim_shift: DataFrame, dim_period: DataFrame) -> DataFrame:
+    """Fact rows: each line of a known employee joined to its day, keys and team count.
 
-    Team counts use every line, known employee or not.  The employee lookup
-    is joined shuffle-hash on the client id, which the day lines are already
-    partitioned by, so the lines are not shuffled again; it grows with the
-    roster, so it is never broadcast blindly.
+    The employee lookup is joined to the day table (one row per
+    employee-day, far smaller than the lines), so its inner join drops
+    unknown employees before the lines are touched.  The lines then join
+    their day on (employee, date), NULL dates matching; only five narrow
+    columns of the lines are read for it.  Hot keys in either join are split
+    by adaptive skew-join handling; no side that grows with the data is
+    broadcast by hand.
     """
     people = fact_employee.select(
         F.col("client_employee_id").alias("employee_id"), F.col("employee_id").alias("employee_key")
@@ -185,11 +183,22 @@ def fact_from_days(days: DataFrame, team: DataFrame, fact_employee: DataFrame, d
         "employee_id",
         "left",
     )
-    known = days.join(people.hint("shuffle_hash"), "employee_id", "inner")
+    known_days = daily.join(people, "employee_id", "inner").withColumnRenamed("work_date", "day")
+    lines = typed_lines(timesheets).select(
+        F.col("employee_id").alias("line_employee"), "work_date", "cost_center", "paycode", "is_absent"
+    )
+    # Both sides grow with the data: a sort-merge join, whose hot partitions
+    # adaptive execution splits, never a broadcast of either side.
+    joined = lines.join(
+        known_days.hint("merge"),
+        (lines["line_employee"] == known_days["employee_id"]) & lines["work_date"].eqNullSafe(known_days["day"]),
+        "inner",
+    )
     # The shift dimension holds at most three labels.
     shifts = F.broadcast(dim_shift.select(F.col("id").alias("shift_type_id"), F.col("name").alias("shift_name")))
-    joined = known.join(team, ["cost_center", "work_date"], "left").join(shifts, "shift_name", "left")
-    return joined.select(
+    with_team = joined.join(team, ["cost_center", "work_date"], "left").join(shifts, "shift_name", "left")
+    self_absent = F.coalesce(F.array_contains("absent_centers", F.col("cost_center")), F.lit(False)).cast("int")
+    return with_team.select(
         F.col("employee_key").cast("int").alias("employee_id"),
         "work_date",
         F.col("cost_center").alias("department_id"),
@@ -207,17 +216,15 @@ def fact_from_days(days: DataFrame, team: DataFrame, fact_employee: DataFrame, d
         "was_on_call",
         "on_call_hour",
         is_weekend("work_date").alias("is_weekend"),
-        F.coalesce(
-            F.col("absent_employees") - F.coalesce(F.col("self_absent"), F.lit(0)), F.lit(0)
-        ).cast("int").alias("num_teammates_absent"),
+        F.coalesce(F.col("absent_employees") - self_absent, F.lit(0)).cast("int").alias("num_teammates_absent"),
     ).select(*FACT_TIMESHEET_COLUMNS)
 
 
 def build_fact_timesheet(timesheets: DataFrame, fact_employee: DataFrame, dim_shift: DataFrame,
                          dim_period: DataFrame) -> DataFrame:
     """Each line of a known employee with its day's measures and keys."""
-    return fact_from_days(day_lines(timesheets), absent_team_counts(timesheets), fact_employee, dim_shift,
-                          dim_period)
+    return fact_from_days(timesheets, day_measures(timesheets), absent_team_counts(timesheets), fact_employee,
+                          dim_shift, dim_period)
 
 
 def build_star(employees: DataFrame, timesheets: DataFrame) -> dict[str, DataFrame]:
