@@ -40,4 +40,4 @@ def test_fact_lines_join_their_day_without_broadcast(spark, small_folder):
     assert "SortMergeJoin [line_employee" in plan
     assert "BroadcastHashJoin [line_employee" not in plan
     # Day measures are a map-side-combined aggregate, not a window over the lines.
-    assert "Window [sum" not in plan
+    assert "windowspecdefinition(employee_id" not in plan
