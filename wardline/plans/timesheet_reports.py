@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wardline import config
 from wardline.config import DEFAULT_RULES
 from wardline.functions import (
+    clock_text,
     department_number,
     is_active,
     is_weekend,
@@ -128,13 +129,20 @@ def build_cross_charged_hours(timesheets: DataFrame, roster: DataFrame) -> DataF
 
 
 def build_shift_mix_by_cost_center(timesheets: DataFrame) -> DataFrame:
-    from pyspark.sql import Window
+    """Employee-days per (cost centre, shift class) over WRK lines.
 
+    The shift of an employee-day comes from its earliest WRK punch at any
+    cost centre: a per-day aggregate (combined map-side) joined to the
+    distinct (cost centre, employee, day) pairs, so no task ever holds all
+    lines of one day.
+    """
     wrk = dated_lines(timesheets).where(F.col("is_wrk"))
-    first_in = F.min("in_time").over(Window.partitionBy("employee_id", "work_date"))
-    tagged = wrk.select("cost_center", "employee_id", "work_date", shift_label(first_in).alias("shift"))
+    day_shift = wrk.groupBy("employee_id", "work_date").agg(
+        shift_label(clock_text(F.min("in_secs"))).alias("shift")
+    )
+    pairs = wrk.select("cost_center", "employee_id", "work_date").distinct()
     return (
-        tagged.distinct()
+        pairs.join(day_shift, ["employee_id", "work_date"], "inner")
         .groupBy("cost_center", "shift")
         .agg(F.count(F.lit(1)).alias("employee_days"))
     )
