@@ -57,8 +57,17 @@ def overlapping_pairs(intervals: DataFrame, key: str, start: str, end: str) -> D
     )
 
 
+def _hour_of(ts):
+    """The whole hour containing a zone-free timestamp, kept zone-free.
+
+    Built from the timestamp's text: ``date_trunc`` would return a zoned
+    timestamp and move the hour with the session time zone.
+    """
+    return F.concat(F.substring(ts.cast("string"), 1, 13), F.lit(":00:00")).cast("timestamp_ntz")
+
+
 def hour_starts(start, end):
     """Whole-hour starts h with [h, h + 1 hour) overlapping [start, end) by more than zero."""
-    first = F.date_trunc("hour", start)
-    last = F.date_trunc("hour", end - F.expr("INTERVAL 1 MICROSECOND"))
+    first = _hour_of(start)
+    last = _hour_of(end - F.expr("INTERVAL 1 MICROSECOND"))
     return F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))

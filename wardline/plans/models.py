@@ -36,6 +36,11 @@ JANUARY = dt.date(2024, 1, 1)
 FEBRUARY = dt.date(2024, 2, 1)
 
 
+def _instant(day: dt.date) -> F.Column:
+    """Midnight of ``day`` as a zone-free timestamp, comparable with received_at in any session zone."""
+    return F.lit(day.isoformat()).cast("timestamp_ntz")
+
+
 def _logistic(features: list[str], categorical: list[str]) -> Pipeline:
     encoded = [f"{c}_vec" for c in categorical]
     stages = []
@@ -130,7 +135,7 @@ def _rows_with_features(days: DataFrame, history: DataFrame, roster: DataFrame,
 
 def roster_before(employees: DataFrame, before: dt.date) -> DataFrame:
     """Each employee's latest roster row received before ``before``."""
-    return current_roster(employees.where(F.col("received_at") < F.lit(dt.datetime.combine(before, dt.time()))))
+    return current_roster(employees.where(F.col("received_at") < _instant(before)))
 
 
 def build_absence_risk_model(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
@@ -170,7 +175,7 @@ def attrition_population(employees: DataFrame) -> DataFrame:
     first = rows.groupBy("employee_id").agg(F.min(F.struct("received_at", "filename", *[
         c for c in rows.columns if c not in ("employee_id", "received_at", "filename")])).alias("f"))
     first = first.select("employee_id", "f.*").where(
-        (F.col("received_at") >= F.lit(dt.datetime(2024, 1, 1))) & (F.col("received_at") < F.lit(dt.datetime(2024, 2, 1)))
+        (F.col("received_at") >= _instant(JANUARY)) & (F.col("received_at") < _instant(FEBRUARY))
         & is_active("terminated_date")
     )
     ended = parse_us_date("terminated_date")

@@ -6,15 +6,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline.config import DEFAULT_RULES
+from wardline.functions import clock_seconds
 from wardline.operators.intervals import date_runs, hour_starts, overlapping_pairs
 from wardline.operators.lines import dated_lines, typed_lines
 from wardline.sources.extracts import timesheet_extract
 from wardline.plans.sql_fragments import LINES_CTE
 
 
-def _hours_between(a, b):
-    """(b - a) in hours for two timestamps."""
-    return F.expr("timestampdiff(MICROSECOND, {}, {})".format(a, b)) / F.lit(3_600_000_000.0)
+def _hours_between(a: str, b: str):
+    """(b - a) in hours for two zone-free punch timestamps (whole seconds).
+
+    Built from calendar days and clock seconds: timestamp differences would
+    follow the session time zone across a daylight-saving change.
+    """
+    days = F.datediff(F.col(b).cast("date"), F.col(a).cast("date"))
+    seconds = days * F.lit(86400) + clock_seconds(b) - clock_seconds(a)
+    return seconds / F.lit(3600.0)
 
 
 def build_longest_work_streak(timesheets: DataFrame) -> DataFrame:
