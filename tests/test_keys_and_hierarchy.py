@@ -69,3 +69,31 @@ def test_rollup_matches_brute_force(spark):
     assert rollup["1"] == (1, 3, 2)
     assert rollup["7"] == (2, 3, 3)
     assert "5" not in rollup and "77" not in rollup
+
+
+def test_overlapping_pairs_match_brute_force(spark):
+    import random
+
+    from wardline.operators.intervals import overlapping_pairs
+
+    rng = random.Random(7)
+    base = dt.datetime(2024, 1, 1)
+    rows = set()
+    for emp in ("a", "b", "c"):
+        for _ in range(60):
+            start = base + dt.timedelta(minutes=15 * rng.randrange(0, 4 * 24 * 6))
+            length = dt.timedelta(minutes=15 * rng.randrange(1, 4 * 30))
+            rows.add((emp, start, start + length))
+    # Equal starts, touching ends and a multi-day interval.
+    rows |= {("d", base, base + dt.timedelta(hours=2)), ("d", base, base + dt.timedelta(hours=3)),
+             ("d", base + dt.timedelta(hours=3), base + dt.timedelta(hours=4)),
+             ("d", base - dt.timedelta(days=2), base + dt.timedelta(hours=1))}
+    df = spark.createDataFrame(sorted(rows), "employee_id string, in_ts timestamp_ntz, out_ts timestamp_ntz")
+    got = {tuple(r) for r in overlapping_pairs(df, "employee_id", "in_ts", "out_ts").collect()}
+    want = set()
+    for e1, s1, t1 in rows:
+        for e2, s2, t2 in rows:
+            if e1 == e2 and (s1, t1) < (s2, t2) and s2 < t1 and s1 < t2:
+                want.add((e1, s1, t1, s2, t2))
+    assert got == want
+    assert len(want) > 50

@@ -27,33 +27,54 @@ def day_buckets(start, end):
 def overlapping_pairs(intervals: DataFrame, key: str, start: str, end: str) -> DataFrame:
     """Pairs of distinct intervals of the same ``key`` that overlap in time.
 
-    A range join on day buckets instead of an all-pairs self-join: every
-    interval is listed under each day it touches, and a later-starting
-    interval only under the day it starts on.  A pair that overlaps always
-    shares the later start's day, so each pair is found exactly once and the
-    candidates per bucket are the few intervals of one key on one day.
-    Returns key, first_in, first_out, second_in, second_out with first the
-    smaller (start, end).
+    An output-sensitive range join; no candidate pair is formed that does
+    not overlap.  Every interval is a *start* in the day bucket it starts on,
+    and a *span* in every day bucket it touches.  Within one bucket, sort
+    the starts by (start, end): the partners of a span interval a are
+    exactly the starts b with (b.start, b.end) after (a.start, a.end) and
+    b.start before a.end, a contiguous run of that order.  Two running
+    counts over the bucket give the run's first and last rank; the span
+    emits those ranks and joins the starts on (key, bucket, rank).  Each
+    overlapping pair meets in the bucket of the later start only, so it is
+    found once.  Windows and joins are keyed by (key, day): one key's
+    intervals of one day.
+
+    Returns key, first_in, first_out, second_in, second_out, with first the
+    smaller (start, end).  ``intervals`` must hold each interval once.
     """
-    spans = intervals.select(
-        F.col(key).alias(key), F.col(start).alias("a_in"), F.col(end).alias("a_out"),
-        F.explode(day_buckets(F.col(start), F.col(end))).alias("bucket"),
+    iv = intervals.select(F.col(key).alias("k"), F.col(start).alias("s"), F.col(end).alias("e"))
+    starts = iv.select("k", "s", "e", F.col("s").cast("date").alias("bucket"))
+    spans = iv.select("k", "s", "e", F.explode(day_buckets(F.col("s"), F.col("e"))).alias("bucket"))
+    # Events of one bucket: starts (kind 0) and spans (kind 1).
+    events = starts.select("k", "bucket", "s", "e", F.lit(0).alias("kind")).unionByName(
+        spans.select("k", "bucket", "s", "e", F.lit(1).alias("kind"))
     )
-    starts = intervals.select(
-        F.col(key).alias(key), F.col(start).alias("b_in"), F.col(end).alias("b_out"),
-        F.col(start).cast("date").alias("bucket"),
+    is_start = (F.col("kind") == 0).cast("long")
+    bucket = Window.partitionBy("k", "bucket")
+    upto = Window.unboundedPreceding
+    # Starts at or before (s, e) in (start, end) order; spans sort after equal starts.
+    before = F.sum(is_start).over(bucket.orderBy("s", "e", "kind").rowsBetween(upto, 0))
+    # Starts strictly before the span's end; spans sort before equal start times.
+    below_end = F.sum(is_start).over(
+        bucket.orderBy(F.when(F.col("kind") == 1, F.col("e")).otherwise(F.col("s")), F.col("kind").desc())
+        .rowsBetween(upto, 0)
     )
-    joined = spans.join(starts, [key, "bucket"], "inner")
-    first_smaller = (F.col("a_in") < F.col("b_in")) | (
-        (F.col("a_in") == F.col("b_in")) & (F.col("a_out") < F.col("b_out"))
+    counted = events.select("*", before.alias("n_before"), below_end.alias("n_below_end"))
+    runs = counted.where(F.col("kind") == 1).select(
+        "k", "bucket", "s", "e", (F.col("n_before") + 1).alias("lo"), F.col("n_below_end").alias("hi")
+    ).where(F.col("hi") >= F.col("lo"))
+    wanted = runs.select("k", "bucket", "s", "e", F.explode(F.sequence("lo", "hi")).alias("rank"))
+    ranked = starts.select(
+        "k", "bucket", F.col("s").alias("b_s"), F.col("e").alias("b_e"),
+        F.row_number().over(bucket.orderBy("s", "e")).alias("rank"),
     )
-    overlap = (F.col("b_in") < F.col("a_out")) & (F.col("a_in") < F.col("b_out"))
-    return joined.where(first_smaller & overlap).select(
-        key,
-        F.col("a_in").alias("first_in"),
-        F.col("a_out").alias("first_out"),
-        F.col("b_in").alias("second_in"),
-        F.col("b_out").alias("second_out"),
+    pairs = wanted.join(ranked, ["k", "bucket", "rank"], "inner")
+    return pairs.select(
+        F.col("k").alias(key),
+        F.col("s").alias("first_in"),
+        F.col("e").alias("first_out"),
+        F.col("b_s").alias("second_in"),
+        F.col("b_e").alias("second_out"),
     )
 
 
