@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from wardline.operators.hierarchy import ancestor_pairs, chain_tops, manager_links
 from wardline.operators.keys import number_rows

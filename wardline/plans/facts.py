@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from wardline import config
 from wardline.functions import (
     clock_text,
-    is_code,
     is_weekend,
     parse_decimal,
     role_class,

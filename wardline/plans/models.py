@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 
 from wardline import config
 from wardline.functions import (
-    clock_text,
-    department_number,
     is_active,
     parse_decimal,
     parse_iso_date,
