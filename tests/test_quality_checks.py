@@ -71,3 +71,17 @@ def test_key_faults(spark):
     assert pk == {("dim_department", "department_id", "10", 2)}
     fk = {(r.constraint_name, r.key_value, r.child_rows) for r in build_check_foreign_keys(star).collect()}
     assert fk == {("fact_timesheet.department_id", "044421", 2)}
+
+
+def test_quarantine_split_tables_hold_the_input(spark, small_folder, scratch):
+    import os
+
+    from wardline.plans.quality import quarantine_timesheet_lines, write_quarantine_split
+
+    classified = quarantine_timesheet_lines(spark, small_folder)
+    loadable, held = os.path.join(scratch, "loadable"), os.path.join(scratch, "quarantined")
+    write_quarantine_split(classified, loadable, held)
+    good, bad = spark.read.parquet(loadable), spark.read.parquet(held)
+    assert "reason" not in good.columns and bad.where("reason IS NULL").count() == 0
+    assert good.count() + bad.count() == classified.count()
+    assert bad.count() > 0
