@@ -96,3 +96,26 @@ def test_overlapping_pairs_match_brute_force(spark):
                 want.add((e1, s1, t1, s2, t2))
     assert got == want
     assert len(want) > 50
+
+
+def test_weekly_hour_masks_match_hour_by_hour(spark):
+    from wardline.operators.intervals import hours_of_masks, weekly_hour_masks
+
+    h = dt.timedelta(hours=1)
+    sunday = dt.datetime(2024, 1, 7, 22, 30)
+    rows = [
+        ("c", "x", sunday, sunday + 5 * h),                       # crosses into Monday's week
+        ("c", "x", sunday + 2 * h, sunday + 3 * h),               # overlaps the first
+        ("c", "y", dt.datetime(2024, 1, 1, 0, 0), dt.datetime(2024, 1, 1, 1, 0)),    # ends on the hour
+        ("c", "y", dt.datetime(2024, 1, 3, 6, 0), dt.datetime(2024, 1, 12, 7, 15)),  # more than a week
+        ("d", "x", dt.datetime(2024, 1, 4, 23, 59), dt.datetime(2024, 1, 5, 0, 1)),
+    ]
+    df = spark.createDataFrame(rows, "cc string, emp string, s timestamp_ntz, e timestamp_ntz")
+    got = {tuple(r) for r in hours_of_masks(weekly_hour_masks(df, ["cc", "emp"], "s", "e"), ["cc", "emp"]).collect()}
+    want = set()
+    for cc, emp, s, e in rows:
+        t = s.replace(minute=0, second=0, microsecond=0)
+        while t < e:
+            want.add((cc, emp, t))
+            t += h
+    assert got == want

@@ -78,17 +78,54 @@ def overlapping_pairs(intervals: DataFrame, key: str, start: str, end: str) -> D
     )
 
 
-def _hour_of(ts):
-    """The whole hour containing a zone-free timestamp, kept zone-free.
+# A week of hours is held as three 56-bit masks (bits stay clear of the sign).
+_PART_BITS = 56
+_WEEK_HOURS = 168
+
+
+def _hour_index(ts, week):
+    """Whole hours from the Monday ``week`` (a date) to the zone-free timestamp ``ts``."""
+    return F.datediff(ts.cast("date"), week) * 24 + F.hour(ts)
 
-    Built from the timestamp's text: ``date_trunc`` would return a zoned
-    timestamp and move the hour with the session time zone.
-    """
-    return F.concat(F.substring(ts.cast("string"), 1, 13), F.lit(":00:00")).cast("timestamp_ntz")
 
+def weekly_hour_masks(df: DataFrame, keys: list[str], start: str, end: str) -> DataFrame:
+    """Clock hours touched by intervals [start, end), as OR-combined masks per key and week.
 
-def hour_starts(start, end):
-    """Whole-hour starts h with [h, h + 1 hour) overlapping [start, end) by more than zero."""
-    first = _hour_of(start)
-    last = _hour_of(end - F.expr("INTERVAL 1 MICROSECOND"))
-    return F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))
+    Each interval is cut at week boundaries; each piece sets the bits of the
+    hours it overlaps in its week.  Grouping OR-combines the masks map-side,
+    so the shuffle carries one row per key and week instead of one per
+    hour, and a hot key collapses before it moves.
+    """
+    s, e = F.col(start), F.col(end)
+    last = e - F.expr("INTERVAL 1 MICROSECOND")
+    first_week = F.date_trunc("week", s.cast("date")).cast("date")
+    last_week = F.date_trunc("week", last.cast("date")).cast("date")
+    pieces = df.select(*keys, s.alias("_s"), last.alias("_l"),
+                       F.explode(F.sequence(first_week, last_week, F.expr("INTERVAL 7 DAYS"))).alias("week"))
+    lo = F.greatest(_hour_index(F.col("_s"), F.col("week")), F.lit(0))
+    hi = F.least(_hour_index(F.col("_l"), F.col("week")), F.lit(_WEEK_HOURS - 1))
+    masks = []
+    for part in range(3):
+        base = part * _PART_BITS
+        a = F.greatest(lo, F.lit(base)) - base
+        b = F.least(hi, F.lit(base + _PART_BITS - 1)) - base
+        one = F.lit(1).cast("long")
+        bits = F.call_function("shiftleft", one, b + 1) - F.call_function("shiftleft", one, a)
+        masks.append(F.when(a <= b, bits).otherwise(F.lit(0).cast("long")).alias(f"m{part}"))
+    cut = pieces.select(*keys, "week", *masks)
+    return cut.groupBy(*keys, "week").agg(*[F.bit_or(f"m{p}").alias(f"m{p}") for p in range(3)])
+
+
+def hours_of_masks(masks: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key and whole-hour start set in its weekly masks (zone-free timestamps)."""
+    hours = F.filter(
+        F.sequence(F.lit(0), F.lit(_WEEK_HOURS - 1)),
+        lambda h: F.call_function(
+            "shiftright",
+            F.when(h < _PART_BITS, F.col("m0")).when(h < 2 * _PART_BITS, F.col("m1")).otherwise(F.col("m2")),
+            h % _PART_BITS,
+        ).bitwiseAND(F.lit(1)) == 1,
+    )
+    exploded = masks.select(*keys, "week", F.explode(hours).alias("h"))
+    start = F.col("week").cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("h"))
+    return exploded.select(*keys, start.alias("hour_start"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardline.config import DEFAULT_RULES
 from wardline.functions import clock_seconds
-from wardline.operators.intervals import date_runs, hour_starts, overlapping_pairs
+from wardline.operators.intervals import date_runs, hours_of_masks, overlapping_pairs, weekly_hour_masks
 from wardline.operators.lines import dated_lines, typed_lines
 from wardline.sources.extracts import timesheet_extract
 from wardline.plans.sql_fragments import LINES_CTE
@@ -97,12 +97,18 @@ def build_hours_punch_mismatch(timesheets: DataFrame, tolerance: float = DEFAULT
 
 
 def build_hourly_census(timesheets: DataFrame) -> DataFrame:
+    """Distinct employees on the clock per (cost centre, clock hour).
+
+    Worked intervals become weekly hour masks per (cost centre, employee),
+    OR-combined before the shuffle; the set hours are expanded afterwards and
+    counted.  Each hour lies in one week, so no further de-duplication is
+    needed.
+    """
     lines = typed_lines(timesheets).where(
         F.col("is_wrk") & F.col("cost_center").isNotNull() & (F.col("out_ts") > F.col("in_ts"))
     )
-    on_clock = lines.select(
-        "cost_center", "employee_id", F.explode(hour_starts(F.col("in_ts"), F.col("out_ts"))).alias("hour_start")
-    ).distinct()
+    masks = weekly_hour_masks(lines, ["cost_center", "employee_id"], "in_ts", "out_ts")
+    on_clock = hours_of_masks(masks, ["cost_center", "employee_id"])
     return on_clock.groupBy("cost_center", "hour_start").agg(F.count(F.lit(1)).alias("on_clock"))
 
 
