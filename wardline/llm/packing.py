@@ -31,7 +31,7 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Words a task remembers the token ids of.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 500_000
 
 
 def default_tokenizer() -> str:
@@ -39,20 +39,23 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-class WordEncoder:
-    """Token ids of whole texts, worked out once per distinct word.
+class WordIds(dict):
+    """Token ids of words, worked out when a word is first looked up.
 
     For tokenizers whose pieces never span white space.  A word of Latin letters
     with closing punctuation, which is most of them, goes straight to the merge
-    table; any other word takes the tokenizer's full path.
+    table; any other word takes the tokenizer's full path.  Ids are little-endian
+    unsigned 32-bit numbers, one after another.
     """
 
-    _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?;:]*)")
+    _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 
     def __init__(self, definition: str):
+        super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
-        self._known: dict[bytes, bytes] = {}
+        self._merge = self._tokenizer.model.tokenize
         self._parts: dict[str, bytes] = {"": b""}
+        self._ids = [number.to_bytes(4, "little") for number in range(self._tokenizer.get_vocab_size())]
         level = ByteLevel(add_prefix_space=False, use_regex=False)
         letters = map(chr, range(0xC0, 0x100))
         self._bytes = {ord(letter): level.pre_tokenize_str(letter)[0][0] for letter in letters}
@@ -60,29 +63,30 @@ class WordEncoder:
     def _part(self, part: str) -> bytes:
         ids = self._parts.get(part)
         if ids is None:
-            merged = self._tokenizer.model.tokenize(part.translate(self._bytes))
-            ids = self._parts[part] = np.array([token.id for token in merged], "<u4").tobytes()
+            merged = self._merge(part if part.isascii() else part.translate(self._bytes))
+            ids = self._parts[part] = b"".join([self._ids[token.id] for token in merged])
         return ids
 
-    def _word(self, word: bytes) -> bytes:
+    def __missing__(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
         if plain := self._PLAIN.fullmatch(text):
-            return self._part(plain[1].lower()) + self._part(plain[2])
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            letters, closing = plain.groups()
+            ids = self._part(letters.lower()) + self._part(closing)
+        else:
+            ids = b"".join([self._ids[number] for number in self._tokenizer.encode(text, add_special_tokens=False).ids])
+        self[word] = ids
+        return ids
 
     def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text as little-endian unsigned 32-bit numbers."""
-        words, known = text.split(), self._known
-        if len(known) + len(words) > REMEMBERED_WORDS:
-            known.clear()
+        """The ids of a whole UTF-8 text."""
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
             self._parts = {"": b""}
-        for word in set(words).difference(known):
-            known[word] = self._word(word)
-        return b"".join(map(known.__getitem__, words))
+        return b"".join(map(self.__getitem__, text.split()))
 
 
 def _token_pieces(batches: Iterator[pa.RecordBatch], definition: str, length: int) -> Iterator[pa.RecordBatch]:
-    encoder = WordEncoder(definition)
+    encoder = WordIds(definition)
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
     names = ["doc_id", "piece", "start", "ids"]
     for batch in batches:
