@@ -146,6 +146,24 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     return placed.select("row", "doc_id", "size", "source_size", "target"), mixed
 
 
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` as often as the mix takes them, with the same columns.
+
+    A document stands once for each time it is taken whole, and once more with its
+    first words if the mix ends within it; ``n_chars`` follows the text.  Documents
+    without words drop out.  Ids must be unique.
+    """
+    placed, mixed = mix(docs)
+    taken = mixed.groupBy("doc_id").agg(F.sum("words").alias("_taken"))
+    words = placed.join(taken, "doc_id").select("doc_id", "_taken", F.col("size").alias("_size"))
+    copies = docs.join(words, "doc_id").withColumn(
+        "_copy", F.explode(F.sequence(F.lit(0), F.floor((F.col("_taken") - 1) / F.col("_size")))))
+    length = F.least(F.col("_size"), F.col("_taken") - F.col("_copy") * F.col("_size")).cast("int")
+    first_words = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1), length), " ")
+    text = F.when(length < F.col("_size"), first_words).otherwise(F.col("text"))
+    return copies.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+
+
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix of the whole ``documents`` table takes from each document."""
     placed, mixed = mix(documents(spark, folder))

@@ -85,7 +85,11 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
 
-def _token_pieces(batches: Iterator[pa.RecordBatch], definition: str, length: int) -> Iterator[pa.RecordBatch]:
+def _narrowed(ids: bytes) -> bytes:
+    return np.frombuffer(ids, "<u4").astype("<u2").tobytes()
+
+
+def _token_pieces(batches: Iterator[pa.RecordBatch], definition: str, length: int, compact: bool) -> Iterator[pa.RecordBatch]:
     encoder = WordIds(definition)
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
     names = ["doc_id", "piece", "start", "ids"]
@@ -94,25 +98,26 @@ def _token_pieces(batches: Iterator[pa.RecordBatch], definition: str, length: in
         for doc_id, text in zip(ids, batch.column(1)):
             tokens = encoder.encode(text.as_py() or b"") + end
             for piece, at in enumerate(range(0, len(tokens), 4 * length)):
-                rows.append((doc_id, piece, at // 4, tokens[at : at + 4 * length]))
+                rows.append((doc_id, piece, at // 4, _narrowed(tokens[at : at + 4 * length]) if compact else tokens[at : at + 4 * length]))
         if rows:
             types = (pa.int64(), pa.int32(), pa.int64(), pa.binary())
             yield pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*rows), types)], names)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str | None = None, length: int = SEQUENCE_TOKENS,
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                 id_col: str = "doc_id", text_col: str = "text", compact: bool = False) -> DataFrame:
     """``doc_id, piece, start, ids``: the tokens of every text, cut only where longer than ``length``.
 
     A document's ids are those of its text followed by the end-of-document id, so
     a null or empty text gives one piece of one token.  ``ids`` holds them as
-    little-endian unsigned 32-bit numbers.
+    little-endian unsigned 32-bit numbers, or 16-bit ones if ``compact``, which
+    suits vocabularies of up to 65,536 pieces.
     """
     with open(tokenizer or default_tokenizer(), encoding="utf-8") as file:
         definition = file.read()
     narrow = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     return narrow.mapInArrow(
-        partial(_token_pieces, definition=definition, length=length), "doc_id long, piece int, start long, ids binary"
+        partial(_token_pieces, definition=definition, length=length, compact=compact), "doc_id long, piece int, start long, ids binary"
     )
 
 

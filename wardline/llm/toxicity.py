@@ -22,11 +22,10 @@ from __future__ import annotations
 import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import partial
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -303,23 +302,19 @@ def train(texts: DataFrame, limit: int = TRAINING_TEXTS, text_col: str = "text",
     return fit([text for text, _ in drawn], np.array([label for _, label in drawn]))
 
 
-def _scores(batches: Iterator[pa.RecordBatch], model: tuple[np.ndarray, float, float, float]) -> Iterator[pa.RecordBatch]:
-    table, bias, slope, offset = model
-    for batch in batches:
-        worst = np.array([worst_word(text.as_py() or "", table) for text in batch.column(1)])
-        score = 1 / (1 + np.exp(-(slope * np.clip(worst + bias, -20, 20) + offset)))
-        yield pa.record_batch([batch.column(0), pa.array(score)], ["doc_id", "score"])
+def toxicity(model: tuple[np.ndarray, float, float, float], text_col: str = "text") -> Column:
+    """The chance that a text is toxic, from 0 to 1.
 
+    A null text scores as an empty one does, lowest of all.
+    """
+    table, bias, slope, offset = model
 
-def toxicity(docs: DataFrame, model: tuple[np.ndarray, float, float, float], id_col: str = "doc_id",
-             text_col: str = "text") -> DataFrame:
-    """``doc_id, score``: the chance that a text is toxic, for every row of ``docs``.
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        worst = np.array([worst_word(text, table) for text in texts], float)
+        return pd.Series(1 / (1 + np.exp(-(slope * np.clip(worst + bias, -20, 20) + offset))))
 
-    Null texts score as empty ones do, lowest of all.  Only the text counts; other
-    columns play no part, and an empty table gives an empty result.
-    """
-    narrow = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    return narrow.mapInArrow(partial(_scores, model=model), "doc_id long, score double")
+    return score(F.coalesce(F.col(text_col), F.lit("")))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -327,15 +322,20 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 4 == 2
 
 
-def documents_model(spark: SparkSession, folder: str) -> tuple[np.ndarray, float, float, float]:
-    """The model learnt from the labelled documents of a folder that are not held out."""
+def documents_model(spark: SparkSession, folder: str, docs: DataFrame | None = None) -> tuple[np.ndarray, float, float, float]:
+    """The model learnt from the documents that the folder's labels judge and that are not held out."""
     judged = labels(spark, folder).where("toxic is not null and doc_id is not null").select("doc_id", "toxic")
-    return train(documents(spark, folder).where(~held_out(F.col("doc_id"))).select("doc_id", "text").join(judged, "doc_id"))
+    docs = documents(spark, folder) if docs is None else docs
+    return train(docs.where(~held_out(F.col("doc_id"))).select("doc_id", "text").join(judged, "doc_id"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
-    """A toxicity score for the whole ``documents`` table."""
-    scored = toxicity(documents(spark, folder), documents_model(spark, folder))
+    """A toxicity score for the whole ``documents`` table.
+
+    Only the text counts.  Repeated rows score alike and an empty table gives an
+    empty result.
+    """
+    scored = documents(spark, folder).select("doc_id", toxicity(documents_model(spark, folder)).alias("score"))
     return scored.select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
