@@ -40,7 +40,7 @@ SPAN = 6
 DECAY = 0.6
 TRAINING_ROUNDS = 2
 #: Clean words the machine is fitted on, drawn at random.
-CLEAN_WORDS = 20_000
+CLEAN_WORDS = 8_000
 COST = 2000.0
 THRESHOLD = 0.3
 SEED = 11
@@ -151,18 +151,35 @@ def features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tuple(np.concatenate(column) for column in zip(*parts))
 
 
-def _likeness(words: list[bytes], landmarks: np.ndarray) -> np.ndarray:
-    """The kernel between each word and each landmark (given by its features)."""
-    result = np.zeros((len(words), landmarks.shape[1]), np.float32)
-    for start in range(0, len(words), 2000):
-        part = words[start : start + 2000]
-        owner, triple, weight = features(part)
-        order = np.argsort(owner, kind="stable")
-        rows = landmarks[triple[order]] * weight[order, None].astype(np.float32)
-        starts = np.searchsorted(owner[order], np.arange(len(part)))
-        some = np.bincount(owner, minlength=len(part)) > 0
-        result[start : start + len(part)][some] = np.add.reduceat(rows, starts[some])
-    return result
+class Landmarks:
+    """Landmark words by their kernel features; triples that none of them has share row 0."""
+
+    def __init__(self, words: list[bytes]):
+        owner, triple, weight = features(words)
+        self.triples, row = np.unique(triple, return_inverse=True)
+        self._row = np.zeros(SYMBOLS**3, np.int32)
+        self._row[self.triples] = np.arange(1, len(self.triples) + 1)
+        self.columns = np.zeros((len(self.triples) + 1, len(words)), np.float32)
+        np.add.at(self.columns, (row + 1, owner), weight)
+
+    def likeness(self, words: list[bytes]) -> np.ndarray:
+        """The kernel between each word and each landmark, or what the landmarks were projected to."""
+        result = np.zeros((len(words), self.columns.shape[1]), np.float32)
+        for start in range(0, len(words), 500):
+            part = words[start : start + 500]
+            owner, triple, weight = features(part)
+            order = np.argsort(owner, kind="stable")
+            rows = self.columns[self._row[triple[order]]] * weight[order, None].astype(np.float32)
+            starts = np.searchsorted(owner[order], np.arange(len(part)))
+            some = np.bincount(owner, minlength=len(part)) > 0
+            result[start : start + len(part)][some] = np.add.reduceat(rows, starts[some])
+        return result
+
+    def table(self, weights: np.ndarray) -> np.ndarray:
+        """One weight per letter triple, equal to the weighted likeness to all landmarks."""
+        table = np.zeros(SYMBOLS**3, np.float32)
+        table[self.triples] = self.columns[1:] @ weights
+        return table
 
 
 def _fit_machine(x: np.ndarray, y: np.ndarray, cost: np.ndarray) -> np.ndarray:
@@ -217,13 +234,6 @@ def _suspicion(toxic: Counter[bytes], clean: Counter[bytes]) -> dict[bytes, floa
     return {word: max(map(surprise, runs(word))) for word in toxic}
 
 
-def _feature_columns(words: list[bytes]) -> np.ndarray:
-    owner, triple, weight = features(words)
-    columns = np.zeros((SYMBOLS**3, len(words)), np.float32)
-    np.add.at(columns, (triple, owner), weight)
-    return columns
-
-
 def _spread(words: list[bytes], count: int) -> list[bytes]:
     """Up to ``count`` words that differ most from each other (a pivoted Cholesky factorisation of the kernel)."""
     owner, triple, weight = features(words)
@@ -270,36 +280,39 @@ def fit(texts: list[str], toxic: np.ndarray) -> tuple[np.ndarray, float, float,
     clean = sorted(clean_texts)
     pool = [clean[i] for i in random.permutation(len(clean))][:CLEAN_WORDS]
     marks = _spread([word for word, _ in worst.most_common(5 * LANDMARKS)], LANDMARKS // 2) + pool[: LANDMARKS // 2]
-    landmarks = _feature_columns(marks)
-    values, vectors = np.linalg.eigh(_likeness(marks, landmarks).astype(np.float64))
+    landmarks = Landmarks(marks)
+    values, vectors = np.linalg.eigh(landmarks.likeness(marks).astype(np.float64))
     held = values > 1e-6 * values.max()
-    projection = landmarks @ (vectors[:, held] / np.sqrt(values[held])).astype(np.float32)
-    clean_x = pool_x = _likeness(pool, projection)
+    landmarks.columns = landmarks.columns @ (vectors[:, held] / np.sqrt(values[held])).astype(np.float32)
+    clean_x = pool_x = landmarks.likeness(pool)
     for _ in range(TRAINING_ROUNDS):
-        x = np.vstack([_likeness(list(worst), projection), clean_x])
+        x = np.vstack([landmarks.likeness(list(worst)), clean_x])
         y = np.where(np.arange(len(x)) < len(worst), 1.0, -1.0)
         share = np.append(np.array(list(worst.values())) / worst.total(), np.full(len(clean_x), 1 / len(clean_x)))
         w = _fit_machine(x, y, share * COST)
-        table = (projection @ w[:-1]).astype(np.float32)
+        table = landmarks.table(w[:-1])
         scored = [word_sums(np.frombuffer(b"\0" + b"\0".join(bag), np.uint8), table) for bag in suspects]
         worst = Counter(bag[i] for bag, score in zip(suspects, scored) for i in _worst_places(score + w[-1]))
         # The clean words that look worst join the examples.
         looks = word_sums(np.frombuffer(b"\0" + b"\0".join(clean), np.uint8), table)
         hard = [clean[i] for i in np.argsort(-looks, kind="stable")[: CLEAN_WORDS // 10]]
-        clean_x = np.vstack([_likeness(hard, projection), pool_x])
+        clean_x = np.vstack([landmarks.likeness(hard), pool_x])
     check = np.array([worst_word(text, table) + w[-1] for text, use in zip(texts, fits) if not use])
     slope, offset = _fit_curve(np.maximum(check, -20), toxic[~fits])
     return table, float(w[-1]), slope, offset
 
 
-def train(texts: DataFrame, limit: int = TRAINING_TEXTS, text_col: str = "text", label_col: str = "toxic",
-          id_col: str = "doc_id") -> tuple[np.ndarray, float, float, float]:
-    """Fit the model on up to ``limit`` toxic and as many clean texts, drawn by a hash of their id."""
-    drawn = []
-    for label in (1, 0):
-        own = texts.where(F.col(label_col) == label).select(F.coalesce(text_col, F.lit("")), id_col)
-        drawn += [(row[0], label) for row in own.orderBy(F.xxhash64(id_col, F.lit(SEED)), id_col).limit(limit).collect()]
-    return fit([text for text, _ in drawn], np.array([label for _, label in drawn]))
+def train(docs: DataFrame, judged: DataFrame, limit: int = TRAINING_TEXTS) -> tuple[np.ndarray, float, float, float]:
+    """Fit the model on up to ``limit`` toxic and as many clean texts, drawn by a hash of their id.
+
+    ``docs`` has ``doc_id`` and ``text``, ``judged`` has ``doc_id`` and ``toxic`` (0 or 1).
+    """
+    order = F.xxhash64("doc_id", F.lit(SEED))
+    drawn = [judged.where(F.col("toxic") == label).orderBy(order, "doc_id").limit(limit) for label in (1, 0)]
+    # At most twice ``limit`` ids, so the texts stay where they are.
+    chosen = docs.join(F.broadcast(drawn[0].union(drawn[1]).distinct()), "doc_id").select("doc_id", "toxic", F.coalesce("text", F.lit("")))
+    rows = sorted(map(tuple, chosen.collect()))
+    return fit([text for _, _, text in rows], np.array([label for _, label, _ in rows]))
 
 
 def toxicity(model: tuple[np.ndarray, float, float, float], text_col: str = "text") -> Column:
@@ -324,9 +337,8 @@ def held_out(doc_id: Column) -> Column:
 
 def documents_model(spark: SparkSession, folder: str, docs: DataFrame | None = None) -> tuple[np.ndarray, float, float, float]:
     """The model learnt from the documents that the folder's labels judge and that are not held out."""
-    judged = labels(spark, folder).where("toxic is not null and doc_id is not null").select("doc_id", "toxic")
-    docs = documents(spark, folder) if docs is None else docs
-    return train(docs.where(~held_out(F.col("doc_id"))).select("doc_id", "text").join(judged, "doc_id"))
+    judged = labels(spark, folder).where(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", "toxic")
+    return train(documents(spark, folder) if docs is None else docs, judged)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
