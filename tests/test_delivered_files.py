@@ -8,6 +8,7 @@ import pytest
 
 from wardline.schemas import EMPLOYEE_COLUMNS
 from wardline.sources.delivered import UnknownFormat, read_delivered_files, stage_delivered_files
+from wardline.sources.sinks import write_partitioned
 
 HEADER = ",".join(EMPLOYEE_COLUMNS)
 # Two made-up employees; the second has an empty title, a quoted comma and an ampersand.
@@ -157,3 +158,30 @@ def test_create_tables_is_idempotent(spark, scratch):
     again = create_tables(spark, scratch)
     assert names == again and len(names) == 11
     assert spark.read.parquet(os.path.join(scratch, "fact_timesheet")).columns[-1] == "num_teammates_absent"
+
+
+def test_wide_long_and_padded_values_survive(spark):
+    """Invented files: 71 columns, a 100,000-character quoted field, and an XML value with spaces around it."""
+    header = ",".join([f"extra{i}" for i in range(69)] + ["first_name", "employee_id"])
+    line = ",".join(["x"] * 69 + ['"' + "n," * 50_000 + '"', "77"])
+    xml = "<EmployeeList><Employee><employee_id>78</employee_id><first_name> Ann </first_name></Employee></EmployeeList>"
+    files = spark.createDataFrame(
+        [("wide.csv", "employees", "csv", f"{header}\n{line}\n"), ("padded.xml", "employees", "xml", xml)],
+        "filename string, feed string, file_format string, body string",
+    )
+    staged, quarantined = stage_delivered_files(files, "employees")
+    rows = {row.employee_id: row.first_name for row in staged.collect()}
+    assert rows == {"77": "n," * 50_000, "78": " Ann "}
+    assert quarantined.count() == 0
+
+
+def test_full_rewrite_leaves_no_old_partition(spark, scratch):
+    """Even in a session that overwrites partitions dynamically."""
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        rows = spark.createDataFrame([(1, "a"), (2, "b")], "day int, v string")
+        write_partitioned(rows, scratch + "/t", "day")
+        write_partitioned(rows.where("day = 1"), scratch + "/t", "day")
+        assert spark.read.parquet(scratch + "/t").count() == 1
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")

@@ -306,11 +306,11 @@ def build_lines_outside_employment(timesheets: DataFrame, roster: DataFrame) ->
 def build_leave_days_by_code_month(timesheets: DataFrame) -> DataFrame:
     """Employee-days of each leave or other non-working pay code per cost centre and month.
 
-    Pay codes are compared exactly; the five codes with their own meaning
-    (WRK, BREAK, ABSENT, CHARGE, ON_CALL) and NULL are left out.
+    The five codes with their own meaning (WRK, BREAK, ABSENT, CHARGE, ON_CALL) are
+    left out however they are spelt or padded, and so is NULL.
     """
     leave = dated_lines(timesheets).where(
-        F.col("paycode").isNotNull() & ~F.col("paycode").isin(*config.MEANINGFUL_PAYCODES)
+        F.col("paycode").isNotNull() & ~F.upper(F.trim("paycode")).isin(*config.MEANINGFUL_PAYCODES)
     )
     days = leave.select("cost_center", "paycode", month_start("work_date").alias("month"), "employee_id",
                         "work_date").distinct()
@@ -579,5 +579,5 @@ SELECT * FROM x WHERE problem IS NOT NULL"""
 LEAVE_DAYS_BY_CODE_MONTH_SQL = f"""WITH {LINES_CTE},
 d AS (SELECT DISTINCT cost_center, paycode, CAST(date_trunc('month', work_date) AS DATE) AS month, employee_id, work_date
       FROM lines WHERE work_date IS NOT NULL AND paycode IS NOT NULL
-        AND paycode NOT IN ('WRK', 'BREAK', 'ABSENT', 'CHARGE', 'ON_CALL'))
+        AND upper(trim(paycode)) NOT IN ('WRK', 'BREAK', 'ABSENT', 'CHARGE', 'ON_CALL'))
 SELECT cost_center, paycode, month, count(*) AS leave_days, count(DISTINCT employee_id) AS employees FROM d GROUP BY 1, 2, 3"""

@@ -25,11 +25,9 @@ FEEDS = {
     "timesheets": (TIMESHEET_COLUMNS, "TimesheetList", "Timesheet"),
 }
 
-# Widest CSV header accepted; wider lines cannot match a known header anyway.
-MAX_CSV_FIELDS = 64
-
-# A quoted CSV field, with "" as an escaped quote inside.
-QUOTED_FIELD = r'"([^"]|"")*"'
+# A quoted CSV field, with "" as an escaped quote inside.  Possessive repeats keep
+# long fields off the stack of the pattern matcher.
+QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 
 
 class UnknownFormat(ValueError):
@@ -79,12 +77,13 @@ def csv_lines(files: DataFrame) -> DataFrame:
 def _stage_csv(files: DataFrame, columns) -> tuple[DataFrame, DataFrame]:
     lines = csv_lines(files)
     good = lines.where(F.col("n_fields") == F.col("n_header"))
-    schema = ", ".join(f"c{i} string" for i in range(MAX_CSV_FIELDS))
+    width = good.agg(F.max("n_header")).first()[0] or 1
+    schema = ", ".join(f"c{i} string" for i in range(width))
     parsed = good.select(
         "filename", "header_names",
         F.from_csv("line", schema, {"escape": '"', "mode": "PERMISSIVE"}).alias("r"),
     )
-    values = F.array(*[F.col(f"r.c{i}") for i in range(MAX_CSV_FIELDS)])
+    values = F.array(*[F.col(f"r.c{i}") for i in range(width)])
     rows = parsed.select(
         *[F.get(values, F.array_position("header_names", F.lit(c)) - 1).alias(c) for c in columns],
         "filename",
@@ -105,7 +104,7 @@ def _stage_json(files: DataFrame, columns) -> DataFrame:
 def _stage_xml(files: DataFrame, columns, record_tag: str) -> DataFrame:
     fields = ", ".join(f"{c}: string" for c in columns)
     records = files.where(F.lower("file_format") == "xml").select(
-        "filename", F.explode(F.from_xml("body", f"{record_tag} array<struct<{fields}>>").getField(record_tag)).alias("r")
+        "filename", F.explode(F.from_xml("body", f"{record_tag} array<struct<{fields}>>", {"ignoreSurroundingSpaces": "false"}).getField(record_tag)).alias("r")
     )
     return records.select(*[F.col(f"r.{c}").alias(c) for c in columns], "filename")
 
