@@ -122,8 +122,14 @@ def test_packing_equals_best_fit_one_by_one():
             room.append(100 - length)
     counts = {length: lengths.count(length) for length in set(lengths)}
     runs = packing.best_fit_decreasing(counts, 100)
-    last = runs["first"] + 0
-    assert last.max() + 1 <= len(room) and sum(lengths) <= 100 * len(room)
+    used: dict[int, int] = {}
+    for length, count in counts.items():
+        own = runs[runs["length"] == length].sort_values("rank").to_dict("records")
+        for rank in range(count):
+            run = [run for run in own if run["rank"] <= rank][-1]
+            sequence = run["first"] + (rank - run["rank"]) // run["each"]
+            used[sequence] = used.get(sequence, 0) + length
+    assert sorted(used.values()) == sorted(100 - left for left in room)
 
 
 def test_packed_tokens_are_the_tokenizers(docs, texts):
