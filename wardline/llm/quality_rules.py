@@ -28,6 +28,9 @@ ERROR = 0.05
 #: Shares of good texts that a single measure's cutoff leaves on its good side, from lenient to strict.
 LEVELS = (1.0, 0.9995, 0.999, 0.998, 0.996, 0.993, 0.99, 0.98)
 
+SYMBOLS = "#*$%&|<>"
+CAPITALS = "A-Z"
+MARKS = r"!?:;=_~^\x5B\x5D{}\x5C/"
 SPACES = "\x20\t\n\x0b\x0c\r"
 SPACE_RUN = r"[\x20\x09-\x0D]+"
 
@@ -44,7 +47,7 @@ MEASURES = {
 def _repeated_words(hashes: Column) -> Column:
     """Words covered by windows that stand twice or more, given the hash of each window by place."""
     last = F.size(hashes) - 1
-    sorted_windows = F.array_sort(F.transform(hashes, lambda value, at: F.struct(value.alias("value"), at.alias("at"))))
+    sorted_windows = F.sort_array(F.transform(hashes, lambda value, at: F.struct(value.alias("value"), at.alias("at"))))
 
     def cover(windows: Column) -> Column:
         def twice(window: Column, place: Column) -> Column:
@@ -52,7 +55,7 @@ def _repeated_words(hashes: Column) -> Column:
             same_after = (place < last) & (F.get(windows, place + 1)["value"] == window["value"])
             return F.coalesce(same_before, F.lit(False)) | F.coalesce(same_after, F.lit(False))
 
-        places = F.array_sort(F.transform(F.filter(windows, twice), lambda window: window["at"]))
+        places = F.sort_array(F.transform(F.filter(windows, twice), lambda window: window["at"]))
         start = F.struct(F.lit(0).alias("end"), F.lit(0).alias("total"))
         return F.aggregate(
             places, start,
@@ -74,32 +77,29 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
     text = F.coalesce(F.col(text_col), F.lit(""))
     trimmed = F.btrim(text, F.lit(SPACES))
 
-    def removed(characters: str) -> Column:
-        return F.length(text) - F.length(F.regexp_replace(text, characters, ""))
+    def counted_signs(characters: str) -> Column:
+        return (F.length("_signs") - F.length(F.regexp_replace("_signs", f"[{characters}]+", ""))).cast("long")
 
     split = docs.withColumns({
         "_words": F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACE_RUN)),
+        # What few characters the rules count, so that the whole text is only searched once.
+        "_signs": F.regexp_replace(text, f"[^{SYMBOLS}{CAPITALS}{MARKS}]+", ""),
         "_lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")),
     })
     hashed = split.withColumn("_hashes", F.transform("_words", lambda word: F.xxhash64(word)))
-    size = F.size("_hashes")
-    windows = F.when(
-        size >= REPEAT_WINDOW,
-        F.transform(F.sequence(F.lit(1), F.greatest(size - REPEAT_WINDOW + 1, F.lit(1))),
-                    lambda at: F.xxhash64(F.slice("_hashes", at, REPEAT_WINDOW))),
-    ).otherwise(F.array().cast("array<bigint>"))
-    counted = hashed.withColumn("_windows", windows)
-    return counted.withColumns({
+    # Past the last word there is nothing to hash, so the shorter windows at the end equal no other.
+    windows = F.transform("_hashes", lambda word, at: F.xxhash64(word, *(F.get("_hashes", at + i) for i in range(1, REPEAT_WINDOW))))
+    return hashed.withColumn("_windows", windows).withColumns({
         "n_words": F.size("_words").cast("long"),
-        "word_chars": (F.length(text) - removed(SPACE_RUN)).cast("long"),
-        "n_symbols": removed(r"[#*$%&|<>]+").cast("long"),
-        "n_capitals": removed("[A-Z]+").cast("long"),
-        "n_marks": removed(r"[!?:;=_~^\x5B\x5D{}\x5C/]+").cast("long"),
+        "word_chars": F.length(F.array_join("_words", "")).cast("long"),
+        "n_symbols": counted_signs(SYMBOLS),
+        "n_capitals": counted_signs(CAPITALS),
+        "n_marks": counted_signs(MARKS),
         "n_lines": F.size("_lines").cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "n_distinct_words": F.size(F.array_distinct("_hashes")).cast("long"),
         "n_repeat_words": _repeated_words(F.col("_windows")).cast("long"),
-    }).drop("_words", "_lines", "_hashes", "_windows")
+    }).drop("_words", "_signs", "_lines", "_hashes", "_windows")
 
 
 def at_most(rejected: Column, tested: Column, share: float) -> Column:
