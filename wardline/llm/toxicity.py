@@ -276,7 +276,8 @@ def fit(texts: list[str], toxic: np.ndarray) -> tuple[np.ndarray, float, float,
     suspects = [bag for bag, use, label in zip(bags, fits, toxic) if use and label and bag]
     clean_texts = Counter(word for bag, use, label in zip(bags, fits, toxic) if use and not label for word in bag)
     rank = _suspicion(Counter(word for bag in suspects for word in bag), clean_texts)
-    worst = Counter(word for bag in suspects for word in bag if rank[word] >= max(map(rank.get, bag)) / 2)
+    least = [max(map(rank.get, bag)) / 2 for bag in suspects]
+    worst = Counter(word for bag, low in zip(suspects, least) for word in bag if rank[word] >= low)
     clean = sorted(clean_texts)
     pool = [clean[i] for i in random.permutation(len(clean))][:CLEAN_WORDS]
     marks = _spread([word for word, _ in worst.most_common(5 * LANDMARKS)], LANDMARKS // 2) + pool[: LANDMARKS // 2]
