@@ -43,8 +43,8 @@ class TokenTrie(dict):
 
     def __init__(self, scores: dict[str, float]):
         super().__init__()
-        self._scores = scores
-        self._longest = max(map(len, scores), default=1)
+        # Every ending of a piece, with its score if it is a piece itself.
+        self._endings: dict[str, float | None] = {piece[at:]: None for piece in scores for at in range(1, len(piece))} | scores
         # A letter without a piece becomes one token per byte, each rarer than any piece.
         self._missing = min(scores.values(), default=0.0) - 10
         self._reset()
@@ -58,15 +58,18 @@ class TokenTrie(dict):
     def __missing__(self, word: bytes) -> int:
         text = WORD_START + word.decode("utf-8", "replace")
         path, node = [0], 0
-        children, best, tokens, scores = self._children, self._best, self._tokens, self._scores
+        children, best, tokens, endings = self._children, self._best, self._tokens, self._endings
         for end, letter in enumerate(text, 1):
             child = children.get((node, letter))
             if child is None:
                 size = len(letter.encode())
                 top, count = best[node] + size * self._missing, tokens[node] + size
-                for start in range(max(0, end - self._longest), end):
-                    score = scores.get(text[start:end])
-                    if score is not None and best[path[start]] + score > top:
+                for start in range(end - 1, -1, -1):
+                    ending = text[start:end]
+                    if ending not in endings:
+                        break
+                    score = endings[ending]
+                    if score is not None and best[path[start]] + score >= top:
                         top, count = best[path[start]] + score, tokens[path[start]] + 1
                 child = children[node, letter] = len(best)
                 best.append(top)
