@@ -6,8 +6,11 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from wardline.plans.warehouse import PublishBlocked, refresh
+from wardline.plans.history import KeyViolation, build_employee_current_upsert
+from wardline.plans.models import build_daily_hours_forecast
+from wardline.plans.warehouse import PublishBlocked, refresh, refresh_warehouse
 from wardline.schemas import EMPLOYEE_EXTRACT, TIMESHEET_EXTRACT
 
 AT = dt.datetime(2024, 1, 2, 6, 0)
@@ -47,3 +50,32 @@ def test_ambiguous_department_blocks_publication(spark, scratch):
     with pytest.raises(PublishBlocked):
         refresh(_employees(spark, name_for_20="STORES"), _timesheets(spark), root)
     assert not os.path.exists(os.path.join(root, "fact_timesheet"))
+
+
+def test_report_of_a_blocked_refresh_lists_checks_only(spark, scratch):
+    folder, root = os.path.join(scratch, "extracts"), os.path.join(scratch, "blocked")
+    _employees(spark, name_for_20="STORES").write.parquet(os.path.join(folder, "employee_extract.parquet"))
+    _timesheets(spark).write.parquet(os.path.join(folder, "timesheet_extract.parquet"))
+    report = refresh_warehouse(spark, folder, root).collect()
+    assert {r.kind for r in report} == {"check"} and sum(r.row_count for r in report) > 0
+    assert not os.path.exists(os.path.join(root, "dim_department"))
+
+
+def test_differing_rows_in_an_earlier_file_stop_the_current_table(spark):
+    early = _employees(spark).where("employee_id = '101'")
+    differing = early.withColumn("salary", F.lit("1"))
+    later = early.withColumns({"filename": F.lit("f.csv"), "received_at": F.expr("received_at + interval 1 month")})
+    with pytest.raises(KeyViolation):
+        build_employee_current_upsert(early.union(differing).union(later))
+    assert build_employee_current_upsert(early.union(early).union(later)).count() == 1
+
+
+def test_forecast_ignores_a_mistyped_future_date_and_keeps_idle_centres(spark):
+    lines = _timesheets(spark)
+    idle = lines.where("employee_id = '101'").withColumns({"cost_center": F.lit("30"), "punch_apply_date": F.lit("2023-06-01")})
+    mistyped = lines.where("employee_id = '101'").withColumn("punch_apply_date", F.lit("2042-01-01"))
+    plain = build_daily_hours_forecast(lines.union(idle)).orderBy("cost_center", "forecast_date").collect()
+    assert {r.cost_center for r in plain} == {"10", "20", "30"}
+    assert min(r.forecast_date for r in plain) == dt.date(2024, 1, 2)
+    assert build_daily_hours_forecast(lines.union(idle).union(mistyped)).orderBy("cost_center", "forecast_date").collect() == plain
+    assert build_daily_hours_forecast(lines.limit(0)).count() == 0

@@ -37,21 +37,16 @@ def current_roster(employees: DataFrame) -> DataFrame:
 
 
 def conflicting_current_rows(employees: DataFrame) -> DataFrame:
-    """Employee ids whose latest file holds two differing rows for them.
+    """Employee ids for which one file holds two or more differing rows.
 
+    Every file counts, not only the latest, since each was current once.
     Exact repeats count once.  Any row returned is a key violation of the
     current-employee table.
     """
-    rows = clean_snapshot_rows(employees)
-    per_file = rows.groupBy("employee_id", "filename", "received_at").agg(
+    per_file = clean_snapshot_rows(employees).groupBy("employee_id", "filename", "received_at").agg(
         F.count(F.lit(1)).alias("versions")
     )
-    latest = per_file.groupBy("employee_id").agg(
-        F.max(F.struct("received_at", "filename", "versions")).alias("r")
-    )
-    return latest.where(F.col("r.versions") > 1).select(
-        "employee_id", F.col("r.filename").alias("filename"), F.col("r.versions").alias("versions")
-    )
+    return per_file.where("versions > 1").select("employee_id", "filename", "versions")
 
 
 def file_rows(employees: DataFrame) -> DataFrame:

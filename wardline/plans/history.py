@@ -26,7 +26,7 @@ def build_employee_current_upsert(employees: DataFrame, check: bool = True) -> D
 
     Equivalent to upserting the files one by one in arrival order, and
     idempotent: applying a file again changes nothing.  Differing rows for
-    one id within its latest file make the key ambiguous and stop the job.
+    one id within any file make the key ambiguous and stop the job.
     """
     if check:
         bad = conflicting_current_rows(employees).limit(5).collect()

@@ -245,15 +245,19 @@ def build_daily_hours_forecast(timesheets: DataFrame, horizon_days: int = 14, hi
     (days without worked lines count as 0).  Weekday factors are pooled
     over all cost centres, so a few noisy weeks of one centre cannot
     distort its weekly shape.  The band is one standard deviation of the
-    centre's daily hours.  The cutoff defaults to the day after the last
-    business date seen.
+    centre's daily hours.  Centres idle for all those weeks are forecast at 0.
+    The cutoff defaults to the day after the last business date worked;
+    mistyped dates later than their line's arrival do not move it.
     """
     daily = daily_cost_center_hours(timesheets)
     if cutoff is None:
-        cutoff = daily.agg(F.max("work_date")).first()[0] + dt.timedelta(days=1)
+        worked = dated_lines(timesheets).where("is_wrk and cost_center is not null and work_date <= to_date(received_at)")
+        last = worked.agg(F.max("work_date")).first()[0]
+        # Without any worked line there is no centre to forecast, whatever the date.
+        cutoff = (last or dt.date(1970, 1, 1)) + dt.timedelta(days=1)
     start = cutoff - dt.timedelta(weeks=history_weeks)
     window = daily.where((F.col("work_date") >= F.lit(start)) & (F.col("work_date") < F.lit(cutoff)))
-    centres = window.select("cost_center").distinct()
+    centres = daily.select("cost_center").distinct()
     # Every (cost centre, date) of the history window, so idle days count as 0.
     calendar = centres.select(
         "cost_center", F.explode(F.sequence(F.lit(start), F.lit(cutoff - dt.timedelta(days=1)))).alias("work_date")
