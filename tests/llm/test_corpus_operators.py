@@ -179,6 +179,33 @@ def test_spot_signatures(spark):
     assert pair.select(spot_signatures.likeness(F.col("a"), F.col("b"))).first()[0] == 0.5
 
 
+def test_spot_signature_groups(spark, docs, nothing):
+    random = np.random.default_rng(8)
+    words = [f"w{number}" for number in range(400)]
+    texts = []
+    for size in (30, 60, 90, 120):
+        base = [f"the {first} {second}" for first, second in random.choice(words, (size, 2))]
+        for changes in (0, 1, 3, 5, 8, 12, 20):
+            copy = list(base)
+            for at in random.choice(size, changes, replace=False):
+                copy[at] = f"of {random.choice(words)} new"
+            texts.append(" ".join(copy[: size - changes // 3]))
+    texts += [texts[0], texts[9], "", None, "short one"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = [set(row.s) for row in spot_signatures.signatures(rows.coalesce(1), "text", "s").orderBy("doc_id").collect()]
+    group = list(range(len(sets)))
+    for one, left in enumerate(sets):
+        for other, right in enumerate(sets[:one]):
+            if len(left & right) / len(left | right) >= 0.8:
+                group = [group[other] if name == group[one] else name for name in group]
+    expected = {at: group.index(name) for at, name in enumerate(group)}
+    found = spot_signatures.near_duplicates(rows).collect()
+    assert {row.doc_id: row.component_id for row in found} == expected and len(found) == len(texts)
+    assert len(set(expected.values())) > 6
+    assert spot_signatures.near_duplicates(docs).count() == docs.count()
+    assert spot_signatures.near_duplicates(nothing).count() == 0
+
+
 def test_token_counts_match_a_plain_search(docs, texts):
     scores = token_counts.piece_scores(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY_FILE))
     missing = min(scores.values()) - 10

@@ -59,3 +59,15 @@ def connected_components(edges: DataFrame, first: str, second: str) -> DataFrame
     while not _is_settled(edges):
         edges = reliable_checkpoint(_small_star(_large_star(edges)))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
+
+
+def label_groups(members: DataFrame, node: str, links: DataFrame) -> DataFrame:
+    """Add ``component_id``: the smallest ``doc_id`` of all members whose ``node`` is reachable over ``links``.
+
+    ``links`` holds pairs ``first, second`` of nodes.  Many members may share a node.
+    """
+    distinct = members.groupBy(node).agg(F.min("doc_id").alias("least"))
+    groups = connected_components(links, "first", "second").withColumnRenamed("node", node)
+    placed = distinct.join(groups, node, "left").select(node, "least", F.coalesce("component", node).alias("component"))
+    named = placed.groupBy("component").agg(F.min("least").alias("component_id"))
+    return members.join(placed.join(named, "component").select(node, "component_id"), node)

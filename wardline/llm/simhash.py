@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm.components import connected_components
+from wardline.llm.components import label_groups
 from wardline.llm.tables import documents
 from wardline.session import reliable_checkpoint
 
@@ -138,17 +138,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     empty result; other columns of ``docs`` play no part.
     """
     prints = reliable_checkpoint(fingerprints(docs, id_col, text_col, shingle_words))
-    distinct = prints.groupBy("bits").agg(F.min("doc_id").alias("least"))
-    groups = connected_components(links(distinct, radius), "first", "second")
-    placed = (
-        distinct.join(groups, distinct["bits"] == groups["node"], "left")
-        .select("bits", "least", F.coalesce("component", "bits").alias("component"))
-    )
-    named = placed.groupBy("component").agg(F.min("least").alias("component_id"))
-    members = placed.select("bits", "component").join(named, "component").select("bits", "component_id")
-    return prints.join(members, "bits").select(
-        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
-    )
+    members = label_groups(prints, "bits", links(prints.select("bits").distinct(), radius))
+    return members.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

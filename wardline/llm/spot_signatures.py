@@ -6,15 +6,22 @@ made of that word and the next content words.  Running text is full of such
 spots, while menus and lists have few, so the set of signatures describes what
 a page says.  Two texts are as alike as their sets (Jaccard).
 
-Sets that differ much in length cannot be alike, so a comparison first looks at
-the lengths and only then at the members.
+Sets that differ much in length cannot be alike.  The search for near-duplicates
+therefore files sets by length, in bands so wide that alike sets lie in the same
+band or in neighbouring ones, and only compares sets of such bands that share a
+signature among their rarest.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardline.llm.components import label_groups
+from wardline.session import reliable_checkpoint
+
 #: Common words of the corpus languages (English, German, French, Spanish).
 ANCHORS = (
     "the", "of", "and", "to", "in", "a", "is", "that", "for", "was", "with", "on", "as", "are", "this", "be", "by", "it", "at", "from",
@@ -23,6 +30,8 @@ ANCHORS = (
     "el", "los", "las", "y", "en", "una", "por", "con", "para", "del", "se", "al", "no", "su",
 )
 CHAIN_WORDS = 2
+#: Near-duplicates share at least this part of their signatures.
+LIKENESS = 0.8
 #: White space and the punctuation around words.
 BETWEEN_WORDS = r"[\x20\x09-\x0D.,;:!?()\x22]+"
 
@@ -69,4 +78,84 @@ def likeness(left: Column, right: Column, least: float = 0.0) -> Column:
     shorter, longer = F.least(F.size(left), F.size(right)), F.greatest(F.size(left), F.size(right))
     shared = F.size(F.array_intersect(left, right))
     jaccard = shared / (F.size(left) + F.size(right) - shared)
-    return F.when(shorter < longer * F.lit(least), 0.0).otherwise(jaccard)
+    return F.when(shorter / longer < F.lit(least), 0.0).otherwise(jaccard)
+
+
+def _filed(sets: DataFrame, least: float) -> DataFrame:
+    """``signature, band, home, node, size``: each set under its rarest signatures, in its own band of lengths and the next.
+
+    Two sets that are alike share one of the signatures that would be left over if
+    all others were shared, in any common order; the rarest first keeps lists short.
+    """
+    spread = sets.select("node", F.size("signatures").alias("size"), F.explode("signatures").alias("signature"))
+    counts = spread.groupBy("signature").agg(F.count(F.lit(1)).alias("count"))
+    ordered = spread.join(counts, "signature").groupBy("node", "size").agg(
+        F.sort_array(F.collect_list(F.struct("count", "signature"))).alias("ordered"))
+    left_over = (F.col("size") - F.ceil(F.col("size") * least - 1e-6) + 1).cast("int")
+    band = F.floor(F.log("size") / (1.001 * max(-math.log(least), 1e-6))).cast("int")
+    return (
+        ordered.select("node", "size", band.alias("own"), F.explode(F.slice("ordered", F.lit(1), left_over)["signature"]).alias("signature"))
+        .select("*", F.explode(F.array("own", F.col("own") + 1)).alias("band"))
+        .select("signature", "band", (F.col("own") == F.col("band")).alias("home"), "node", "size")
+    )
+
+
+def _alike(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """The pairs ``first, second`` whose sets are alike, after a look at ``first_size`` and ``second_size``."""
+    sizes = F.least("first_size", "second_size") / F.greatest("first_size", "second_size")
+    possible = pairs.where(sizes >= least).select("first", "second").distinct()
+    left = sets.select(F.col("node").alias("first"), F.col("signatures").alias("left"))
+    right = sets.select(F.col("node").alias("second"), F.col("signatures").alias("right"))
+    return (
+        possible.join(left, "first").join(right, "second")
+        .where(likeness(F.col("left"), F.col("right"), least) >= least)
+        .select("first", "second")
+    )
+
+
+def links(sets: DataFrame, least: float = LIKENESS) -> DataFrame:
+    """``first, second``: pairs of ``node`` that connect all sets whose likeness is ``least`` or more.
+
+    ``sets`` has distinct ``node`` numbers with their ``signatures``.  The sets filed
+    in one place are first compared with a single one of them, which joins most of a
+    large group of near copies.  Pairs are then only formed where different groups
+    still meet, so such a group never gives all its pairs.
+    """
+    filed = reliable_checkpoint(_filed(sets, least))
+    place = ["signature", "band"]
+    leaders = filed.groupBy(*place).agg(F.min(F.struct("node", "size")).alias("leader"))
+    led = filed.join(leaders, place).where(F.col("node") != F.col("leader.node")).select(
+        F.col("node").alias("first"), F.col("size").alias("first_size"),
+        F.col("leader.node").alias("second"), F.col("leader.size").alias("second_size"))
+    found = reliable_checkpoint(_alike(led, sets, least))
+
+    nodes = sets.select(F.col("node").alias("doc_id"), "node")
+    grouped = filed.join(label_groups(nodes, "node", found).select("node", F.col("component_id").alias("group")), "node")
+    mixed = grouped.groupBy(*place).agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    meeting = grouped.join(mixed.select(*place), place, "left_semi")
+    first, second = (
+        meeting.select(*place, *(F.col(name).alias(f"{side}_{name}") for name in ("home", "node", "size", "group")))
+        for side in ("first", "second"))
+    rest = (
+        first.where("first_home").join(second, place)
+        .where("first_group <> second_group and (not second_home or first_node < second_node)")
+        .select(F.col("first_node").alias("first"), "first_size", F.col("second_node").alias("second"), "second_size")
+    )
+    return found.union(_alike(rest, sets, least))
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = LIKENESS) -> DataFrame:
+    """``doc_id, fingerprint, component_id`` for every row of ``docs``.
+
+    Documents whose signature sets have a likeness of ``least`` or more are linked;
+    ``component_id`` is the smallest id reachable over links.  Null and empty texts
+    are equal and form one group.  Rows without an id keep a null component unless
+    another row of their group has one.  An empty table gives an empty result, and
+    other columns of ``docs`` play no part.
+    """
+    narrow = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    signed = reliable_checkpoint(
+        signatures(narrow, "text", "signatures").select("doc_id", F.xxhash64("signatures").alias("node"), "signatures"))
+    sets = signed.select("node", "signatures").dropDuplicates(["node"])
+    members = label_groups(signed.select("doc_id", "node"), "node", links(sets, least))
+    return members.select("doc_id", F.lower(F.lpad(F.hex("node"), 16, "0")).alias("fingerprint"), "component_id")
