@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from wardline.plans.loads import stage_files
 from wardline.schemas import EMPLOYEE_COLUMNS
 from wardline.sources.delivered import UnknownFormat, read_delivered_files, stage_delivered_files
 from wardline.sources.sinks import write_partitioned
@@ -185,3 +186,21 @@ def test_full_rewrite_leaves_no_old_partition(spark, scratch):
         assert spark.read.parquet(scratch + "/t").count() == 1
     finally:
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
+def test_truncated_files_are_quarantined_whole(spark, scratch):
+    """Made-up deliveries, two of them cut off in the middle."""
+    bodies = [
+        ("cut.json", "json", '[{"employee_id": "1"}, {"employee_id": "2"'),
+        ("cut.xml", "xml", "<EmployeeList><Employee><employee_id>3</employee_id></Employee><Employee><employee_id>4"),
+        ("none.json", "json", "[]"),
+        ("none.xml", "xml", "<EmployeeList></EmployeeList>"),
+        ("good.json", "json", '[{"employee_id": "5"}]'),
+    ]
+    paths = f"{scratch}/staging", f"{scratch}/quarantine"
+    rows, quarantined = stage_files(_files(spark, bodies), "employees", *paths)
+    assert [row.employee_id for row in rows.collect()] == ["5"]
+    assert {(row.filename, row.line, row.reason) for row in quarantined.collect()} == {
+        (name, body, "unreadable_file") for name, _, body in bodies[:2]}
+    rows, quarantined = stage_files(_files(spark, bodies[2:4]), "employees", *paths)
+    assert rows.count() == quarantined.count() == 0

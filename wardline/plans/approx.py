@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions import month_start
 from wardline.operators.lines import dated_lines, typed_lines
+from wardline.session import reliable_checkpoint
 from wardline.sources.extracts import timesheet_extract
 
 # Relative standard deviation of the distinct-count sketch: 1% keeps every
@@ -47,17 +48,14 @@ def build_approx_top_cost_centers(timesheets: DataFrame, share: float = HEAVY_HI
     """Cost centres with at least ``share`` of all worked lines.
 
     Counts per cost centre are exact (one partial aggregate per task, then a
-    tiny final one); the total comes from the same aggregate through a
-    window over its few rows, so the lines are scanned once.
+    small final one).  They are stored once, so the total is their sum and the
+    lines are scanned once.
     """
-    from pyspark.sql import Window
-
     wrk = typed_lines(timesheets).where(F.col("is_wrk") & F.col("cost_center").isNotNull())
-    per_cc = wrk.groupBy("cost_center").agg(F.count(F.lit(1)).cast("double").alias("approx_lines"))
-    with_total = per_cc.select("*", F.sum("approx_lines").over(Window.partitionBy()).alias("total"))
-    return with_total.select(
-        "cost_center", "approx_lines", (F.col("approx_lines") / F.col("total")).alias("approx_share")
-    ).where(F.col("approx_share") >= F.lit(share))
+    per_cc = reliable_checkpoint(wrk.groupBy("cost_center").agg(F.count(F.lit(1)).cast("double").alias("approx_lines")))
+    total = F.lit(per_cc.agg(F.sum("approx_lines")).first()[0]).cast("double")
+    return per_cc.select("cost_center", "approx_lines", (F.col("approx_lines") / total).alias("approx_share")).where(
+        F.col("approx_share") >= F.lit(share))
 
 
 def approx_distinct_staff_by_cost_center(spark: SparkSession, folder: str) -> DataFrame:

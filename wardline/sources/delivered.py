@@ -94,37 +94,47 @@ def _stage_csv(files: DataFrame, columns) -> tuple[DataFrame, DataFrame]:
     return rows, quarantined
 
 
-def _stage_json(files: DataFrame, columns) -> DataFrame:
-    records = files.where(F.lower("file_format") == "json").select(
-        "filename", F.explode(F.from_json("body", "array<map<string,string>>")).alias("m")
+def _unreadable(files: DataFrame) -> DataFrame:
+    """Quarantine rows for whole files that do not parse."""
+    return files.select(
+        "filename", F.lit(None).cast("int").alias("line_number"), F.col("body").alias("line"), F.lit("unreadable_file").alias("reason"))
+
+
+def _stage_json(files: DataFrame, columns) -> tuple[DataFrame, DataFrame]:
+    parsed = files.where(F.lower("file_format") == "json").select(
+        "filename", "body", F.from_json("body", "array<map<string,string>>").alias("records")
     )
-    return records.select(*[F.col("m")[c].alias(c) for c in columns], "filename")
+    records = parsed.select("filename", F.explode("records").alias("m"))
+    return records.select(*[F.col("m")[c].alias(c) for c in columns], "filename"), _unreadable(parsed.where("records is null"))
 
 
-def _stage_xml(files: DataFrame, columns, record_tag: str) -> DataFrame:
+def _stage_xml(files: DataFrame, columns, record_tag: str) -> tuple[DataFrame, DataFrame]:
     fields = ", ".join(f"{c}: string" for c in columns)
-    records = files.where(F.lower("file_format") == "xml").select(
-        "filename", F.explode(F.from_xml("body", f"{record_tag} array<struct<{fields}>>", {"ignoreSurroundingSpaces": "false"}).getField(record_tag)).alias("r")
+    schema = f"{record_tag} array<struct<{fields}>>, _corrupt_record string"
+    parsed = files.where(F.lower("file_format") == "xml").select(
+        "filename", "body", F.from_xml("body", schema, {"ignoreSurroundingSpaces": "false"}).alias("file")
     )
-    return records.select(*[F.col(f"r.{c}").alias(c) for c in columns], "filename")
+    is_bad = F.col("file").isNull() | F.col("file._corrupt_record").isNotNull()
+    records = parsed.where(~is_bad).select("filename", F.explode(F.col("file").getField(record_tag)).alias("r"))
+    return records.select(*[F.col(f"r.{c}").alias(c) for c in columns], "filename"), _unreadable(parsed.where(is_bad))
 
 
 def stage_delivered_files(files: DataFrame, feed: str, check: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Parse one feed's delivered files into staging rows and quarantined CSV lines.
+    """Parse one feed's delivered files into staging rows and a quarantine.
 
     ``files`` has filename, feed, file_format and body.  Returns
     (rows, quarantine): rows hold the feed's columns as text plus filename,
     with '' as NULL; quarantine holds CSV lines whose field count differs
-    from their header's.  JSON and XML fields bind by name, CSV fields by
+    from their header's, and the whole text of JSON and XML files that do not
+    parse, such as truncated ones.  JSON and XML fields bind by name, CSV fields by
     the header's positions.
     """
     columns, _, record_tag = FEEDS[feed]
     mine = files.where(F.col("feed") == F.lit(feed))
     if check:
         check_formats(mine)
-    csv_rows, quarantined = _stage_csv(mine, columns)
-    parts = [csv_rows, _stage_json(mine, columns), _stage_xml(mine, columns, record_tag)]
-    rows = reduce(DataFrame.unionByName, parts)
+    staged = [_stage_csv(mine, columns), _stage_json(mine, columns), _stage_xml(mine, columns, record_tag)]
+    rows, quarantined = (reduce(DataFrame.unionByName, parts) for parts in zip(*staged))
     rows = rows.select(*[blank_to_null(F.col(c)).alias(c) for c in columns], "filename")
     return rows, quarantined
 
