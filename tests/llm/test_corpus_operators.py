@@ -86,6 +86,17 @@ def test_passages_that_stand_earlier_go(docs, texts, nothing):
     assert repeats.without_repeats(nothing).count() == 0
 
 
+def test_one_of_repeated_rows_keeps_its_passages(spark, monkeypatch):
+    first, second, third = (" ".join(f"{name}{at}" for at in range(30)) for name in "abc")
+    rows = [(7, first), (7, first), (7, second), (8, f"{third} {second}"), (None, first), (None, first)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    expected = sorted([(7, first), (7, ""), (7, second), (8, third), (0, first), (0, first)])
+    for chunk in (repeats.CHUNK_WORDS, 1):
+        monkeypatch.setattr(repeats, "CHUNK_WORDS", chunk)
+        found = repeats.without_repeats(docs).collect()
+        assert sorted((row.doc_id or 0, bytes(row.kept).decode()) for row in found) == expected
+
+
 def test_shards_hold_nearly_equal_bytes(docs, texts, nothing):
     rows = sharding.shard_by_bytes(docs, shards=3).collect()
     assert sorted(row.doc_id for row in rows) == list(range(len(texts)))

@@ -97,23 +97,24 @@ def window_hashes(words: np.ndarray, window: int) -> np.ndarray:
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Documents in groups: ids, marked places, word hashes, owner of each word, first word of each document."""
+    """Documents in groups: rows and ids, marked places, word hashes, owner of each word, first word of each document."""
 
     def group(held: list[tuple]) -> tuple:
-        counts = [len(hashes) for _, _, hashes in held]
+        counts = [len(hashes) for *_, hashes in held]
         firsts = np.cumsum([0, *counts])
-        return (np.array([row[0] for row in held], np.int64), [row[1] for row in held],
-                np.concatenate([row[2] for row in held]), np.repeat(np.arange(len(held)), counts), firsts)
+        return (np.array([doc[:2] for doc in held], np.int64), [doc[2] for doc in held],
+                np.concatenate([doc[3] for doc in held]), np.repeat(np.arange(len(held)), counts), firsts)
 
     held, size = [], 0
     for batch in batches:
-        marks = batch.column(2) if batch.num_columns > 2 else [None] * batch.num_rows
-        for doc_id, text, mark in zip(batch.column(0), batch.column(1), marks):
+        marks = batch.column(3) if batch.num_columns > 3 else [None] * batch.num_rows
+        for row, doc_id, text, mark in zip(*batch.columns[:3], marks):
             found = (text.as_py() or b"").split()
             if doc_id.as_py() is None or not found:
                 continue
             places = mark.values.to_numpy(zero_copy_only=False) if mark is not None and mark.is_valid else None
-            held.append((doc_id.as_py(), places, np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))))
+            hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
+            held.append((row.as_py(), doc_id.as_py(), places, hashes))
             size += len(found)
             if size >= CHUNK_WORDS:
                 yield group(held)
@@ -122,35 +123,38 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         yield group(held)
 
 
-def _one_of_each(key: np.ndarray, doc_id: np.ndarray, at: np.ndarray, with_first: bool) -> pa.RecordBatch:
-    """Rows for a comparison by key across tasks.
+def _one_of_each(key: np.ndarray, doc: np.ndarray, at: np.ndarray, with_first: bool) -> pa.RecordBatch:
+    """Rows for a comparison by key across tasks; ``doc`` has the row and the id of each key's document.
 
     Of equal keys only the first row keeps it.  The others are known to have an
     earlier copy: they get a key of their own and the complement of their place.
     A key that fills the corpus thus sends one row per chunk of words.  With
     ``with_first``, the first row is also sent as known to have a copy.
     """
-    order = np.lexsort((at, doc_id, key))
-    key, doc_id, at = key[order], doc_id[order], at[order]
-    same = key[1:] == key[:-1]
+    row, doc_id = doc.T
+    order = np.lexsort((at, row, doc_id, key))
+    same = key[order[1:]] == key[order[:-1]]
     copy = np.append(False, same)[: len(key)]
     known = copy | np.append(same, False)[: len(key)] if with_first else copy
-    own = _mixed(doc_id[known].view(np.uint64), at[known].astype(np.uint64))
-    keys = np.concatenate([key[~copy], own]).view(np.int64)
-    places = np.concatenate([at[~copy], ~at[known]])
-    return pa.record_batch([pa.array(keys), pa.array(np.concatenate([doc_id[~copy], doc_id[known]])), pa.array(places, pa.int32())],
-                           ["key", "doc_id", "at"])
+    # In the order of the text, neighbours share their document and compress well.
+    first, known = np.sort(order[~copy]), np.sort(order[known])
+    own = _mixed(row[known].view(np.uint64), at[known].astype(np.uint64))
+    sent = np.concatenate([first, known])
+    keys = np.concatenate([key[first], own]).view(np.int64)
+    places = np.concatenate([at[first], ~at[known]])
+    return pa.record_batch([pa.array(keys), pa.array(doc_id[sent]), pa.array(row[sent]), pa.array(places, pa.int32())],
+                           ["key", "doc_id", "row", "at"])
 
 
 def _symbol_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    for ids, _, words, owner, firsts in _chunks(batches):
+    for docs, _, words, owner, firsts in _chunks(batches):
         name, start, _, _ = telling_symbols(words, owner, window)
         whose = owner[start]
-        yield _one_of_each(name, ids[whose], start - firsts[whose], with_first=True)
+        yield _one_of_each(name, docs[whose], start - firsts[whose], with_first=True)
 
 
 def _window_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    for ids, marks, words, owner, firsts in _chunks(batches):
+    for docs, marks, words, owner, firsts in _chunks(batches):
         name, start, low, high = telling_symbols(words, owner, window)
         shared = np.zeros(len(words) + 1, bool)
         for first, places in zip(firsts, marks):
@@ -164,42 +168,43 @@ def _window_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
         hashes = window_hashes(words, window)
         open_windows = (np.cumsum(steps)[: len(hashes)] == 0) & (owner[: len(hashes)] == owner[len(words) - len(hashes) :])
         at = np.nonzero(open_windows)[0]
-        yield _one_of_each(hashes[at], ids[owner[at]], at - firsts[owner[at]], with_first=False)
+        yield _one_of_each(hashes[at], docs[owner[at]], at - firsts[owner[at]], with_first=False)
 
 
 def _shared_rows(batches: Iterator[pa.RecordBatch], with_first: bool) -> Iterator[pa.RecordBatch]:
-    """Places whose key stands at another place too; rows come sorted by key, document and place."""
-    key = first_id = first_at = None
+    """Places whose key stands at another place too; they come sorted by key, document and place."""
+    key = first_row = first_at = None
     told = True
     for batch in batches:
-        keys, ids, ats = (batch.column(i).to_numpy() for i in range(3))
+        keys, rows, ats = (batch.column(i).to_numpy() for i in range(3))
         if not len(keys):
             continue
         if key is not None:  # goes on from the last batch
-            keys, ids, ats = np.append(key, keys), np.append(first_id, ids), np.append(first_at, ats)
+            keys, rows, ats = np.append(key, keys), np.append(first_row, rows), np.append(first_at, ats)
         new = np.append(True, keys[1:] != keys[:-1])
         lead = np.maximum.accumulate(np.where(new, np.arange(len(keys)), 0))
-        later = (ids != ids[lead]) | (ats != ats[lead])
+        later = (rows != rows[lead]) | (ats != ats[lead])
         found = later | (ats < 0)
         if with_first:
             heads = np.unique(lead[later])
             found[heads[(heads > 0) | (key is None) | (not told)]] = True
         if key is not None:
             found[0] = with_first and bool(found[0]) and not told
-        yield pa.record_batch([pa.array(ids[found]), pa.array(np.where(ats < 0, ~ats, ats)[found], pa.int32())], ["doc_id", "at"])
+        yield pa.record_batch([pa.array(rows[found]), pa.array(np.where(ats < 0, ~ats, ats)[found], pa.int32())], ["row", "at"])
         last = int(lead[-1])
         told = bool(later[last:].any()) or (last == 0 and key is not None and told)
-        key, first_id, first_at = keys[last], ids[last], ats[last]
+        key, first_row, first_at = keys[last], rows[last], ats[last]
 
 
 def _shared_places(rows: DataFrame, with_first: bool) -> DataFrame:
-    """``doc_id, places``: where a document's keys stand elsewhere too, or only where they stand earlier."""
+    """``row, places``: where a document's keys stand elsewhere too, or only where they stand earlier."""
     found = (
         rows.repartition("key")
-        .sortWithinPartitions("key", "doc_id", "at")
-        .mapInArrow(partial(_shared_rows, with_first=with_first), "doc_id long, at int")
+        .sortWithinPartitions("key", "doc_id", "row", "at")
+        .select("key", "row", "at")
+        .mapInArrow(partial(_shared_rows, with_first=with_first), "row long, at int")
     )
-    return found.groupBy("doc_id").agg(F.collect_list("at").alias("places"))
+    return found.groupBy("row").agg(F.collect_list("at").alias("places"))
 
 
 def _digests(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -230,16 +235,21 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS, id_col: str = "
     with single spaces, as UTF-8.  A word goes if any ``window`` words around it
     also start earlier: in a document with a smaller id, or further up in the same
     one.  Null and blank texts have no words.  Documents without an id stay whole
-    and take no part; rows that repeat an id count as one document.  An empty table
-    gives an empty result; other columns play no part.
+    and take no part; rows that repeat an id are documents of their own, one after
+    the other.  An empty table gives an empty result; other columns play no part.
     """
-    # One shuffle of the texts serves both joins.
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text")).repartition("doc_id")
-    rows = "key long, doc_id long, at int"
+    numbered = docs.select(
+        F.monotonically_increasing_id().alias("row"),
+        F.col(id_col).cast("long").alias("doc_id"),
+        F.col(text_col).cast("binary").alias("text"),
+    )
+    # One shuffle of the texts serves both joins, so a row has the same number everywhere.
+    texts = numbered.repartition("row")
+    rows = "key long, doc_id long, row long, at int"
     shared = _shared_places(texts.mapInArrow(partial(_symbol_rows, window=window), rows), with_first=True)
-    marked = texts.join(shared.hint("merge"), "doc_id", "left")
+    marked = texts.join(shared.hint("merge"), "row", "left")
     repeated = _shared_places(marked.mapInArrow(partial(_window_rows, window=window), rows), with_first=False)
-    return texts.join(repeated.hint("merge"), "doc_id", "left").mapInArrow(
+    return texts.join(repeated.hint("merge"), "row", "left").drop("row").mapInArrow(
         partial(_digests, window=window), "doc_id long, n_words long, n_removed long, kept binary"
     )
 
