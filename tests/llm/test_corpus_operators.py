@@ -122,6 +122,13 @@ def test_mix_reaches_its_targets(docs, texts, nothing):
     assert mixing.mix(nothing)[0].count() == mixing.mix(nothing)[1].count() == 0
 
 
+def test_mixed_documents_are_rows_not_ids(spark):
+    rows = [(1, "one two three", "a", 13)] * 3 + [(None, "four five", "a", 9), (None, "six", "a", 3), (2, "seven", "a", 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    found = mixing.mixed_documents(docs).collect()
+    assert sorted(map(tuple, found), key=str) == sorted(rows, key=str)
+
+
 def test_packing_equals_best_fit_one_by_one():
     lengths = sorted(np.random.default_rng(2).integers(1, 101, 400).tolist(), reverse=True)
     room: list[int] = []

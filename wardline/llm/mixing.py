@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline.llm.running import running_total, shuffled_bucket
-from wardline.llm.tables import documents
+from wardline.llm.tables import documents, numbered
 from wardline.session import reliable_checkpoint
 
 BLOCK_WORDS = 1024
@@ -91,11 +91,11 @@ def _slots(spark: SparkSession, count: int, targets: DataFrame) -> DataFrame:
 
 
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-        block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
+        block_words: int = BLOCK_WORDS, row_col: str | None = None) -> tuple[DataFrame, DataFrame]:
     """The documents with their sizes, and the mix made of them.
 
     The first table has ``row, doc_id, size, source_size, target``, one row per
-    row of ``docs``.  The second has ``position, row, doc_id, word_from, words``:
+    row of ``docs``; ``row`` is what ``row_col`` holds, or a new number.  The second has ``position, row, doc_id, word_from, words``:
     which words of which document stand at which slot of the mix.  Each source
     gives its target, rounded to whole words.  Null texts have size 0 and appear
     only in the first table; a null source is a source of its own; rows that
@@ -105,7 +105,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     spark = docs.sparkSession
     sized = reliable_checkpoint(
         docs.select(
-            F.monotonically_increasing_id().alias("row"),
+            (F.col(row_col) if row_col else F.monotonically_increasing_id()).alias("row"),
             F.col(id_col).alias("doc_id"),
             F.col(source_col).alias("source"),
             word_count(F.col(text_col)).alias("size"),
@@ -151,12 +151,14 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 
     A document stands once for each time it is taken whole, and once more with its
     first words if the mix ends within it; ``n_chars`` follows the text.  Documents
-    without words drop out.  Ids must be unique.
+    without words drop out.  Rows that repeat an id or have none are documents of
+    their own.
     """
-    placed, mixed = mix(docs)
-    taken = mixed.groupBy("doc_id").agg(F.sum("words").alias("_taken"))
-    words = placed.join(taken, "doc_id").select("doc_id", "_taken", F.col("size").alias("_size"))
-    copies = docs.join(words, "doc_id").withColumn(
+    stored = numbered(docs)
+    placed, mixed = mix(stored, row_col="_row")
+    taken = mixed.groupBy("row").agg(F.sum("words").alias("_taken"))
+    words = placed.join(taken, "row").select(F.col("row").alias("_row"), "_taken", F.col("size").alias("_size"))
+    copies = stored.join(words, "_row").withColumn(
         "_copy", F.explode(F.sequence(F.lit(0), F.floor((F.col("_taken") - 1) / F.col("_size")))))
     length = F.least(F.col("_size"), F.col("_taken") - F.col("_copy") * F.col("_size")).cast("int")
     first_words = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1), length), " ")
