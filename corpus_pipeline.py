@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm import mixing, packing, personal_data, simhash, toxicity
+from wardline.llm.tables import numbered
 from wardline.session import reliable_checkpoint, scratch_path
 
 
@@ -20,9 +21,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    copies = simhash.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near-duplicates: the first with the smallest id, or the first if none has an id."""
+    stored = numbered(docs)
+    groups = simhash.near_duplicates(stored, id_col="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = stored.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(least.alias("least"))
+    return stored.join(kept.select("least._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
