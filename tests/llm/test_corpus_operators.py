@@ -129,6 +129,14 @@ def test_mixed_documents_are_rows_not_ids(spark):
     assert sorted(map(tuple, found), key=str) == sorted(rows, key=str)
 
 
+def test_mixed_documents_are_never_cut(spark):
+    text = "one two\nthree four five six seven eight nine ten"
+    docs = spark.createDataFrame([(1, text, "a", 50), (2, text, "b", 50)], "doc_id long, text string, source string, n_chars long")
+    # The targets are 7 and 13 words.
+    found = mixing.mixed_documents(docs).collect()
+    assert sorted(map(tuple, found)) == [(1, text, "a", 50), (2, text, "b", 50), (2, text, "b", 50)]
+
+
 def test_packing_equals_best_fit_one_by_one():
     lengths = sorted(np.random.default_rng(2).integers(1, 101, 400).tolist(), reverse=True)
     room: list[int] = []

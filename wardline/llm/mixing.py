@@ -149,8 +149,8 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """``docs`` as often as the mix takes them, with the same columns.
 
-    A document stands once for each time it is taken whole, and once more with its
-    first words if the mix ends within it; ``n_chars`` follows the text.  Documents
+    A document stands once for each time it is taken.  The one within which its
+    source reaches its target is taken whole, so no text is cut.  Documents
     without words drop out.  Rows that repeat an id or have none are documents of
     their own.
     """
@@ -158,12 +158,8 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     placed, mixed = mix(stored, row_col="_row")
     taken = mixed.groupBy("row").agg(F.sum("words").alias("_taken"))
     words = placed.join(taken, "row").select(F.col("row").alias("_row"), "_taken", F.col("size").alias("_size"))
-    copies = stored.join(words, "_row").withColumn(
-        "_copy", F.explode(F.sequence(F.lit(0), F.floor((F.col("_taken") - 1) / F.col("_size")))))
-    length = F.least(F.col("_size"), F.col("_taken") - F.col("_copy") * F.col("_size")).cast("int")
-    first_words = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1), length), " ")
-    text = F.when(length < F.col("_size"), first_words).otherwise(F.col("text"))
-    return copies.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    copies = F.explode(F.sequence(F.lit(0), F.floor((F.col("_taken") - 1) / F.col("_size"))))
+    return stored.join(words, "_row").withColumn("_copy", copies).select(*docs.columns)
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
