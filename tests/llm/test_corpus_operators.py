@@ -70,6 +70,29 @@ def test_simhash_groups(docs, texts, nothing):
     assert simhash.near_duplicates(nothing).count() == 0
 
 
+def test_links_over_several_tiles_reach_every_bit(spark):
+    random = np.random.default_rng(8)
+    bits = random.integers(-(1 << 63), (1 << 63) - 1, 300, np.int64)
+    flipped = [sum(1 << int(bit) for bit in random.choice(64, count, replace=False)) for count in random.integers(0, 6, len(bits))]
+    flipped = np.array(flipped, np.uint64)
+    bits = np.unique(np.concatenate([bits, (bits.view(np.uint64) ^ flipped).view(np.int64), (bits ^ np.int64(-(1 << 63)))]))
+    frame = spark.createDataFrame([(int(own),) for own in bits], "bits long")
+    labelled = components.connected_components(simhash.links(frame, tile=16), "first", "second")
+    found = {row.node: row.component for row in labelled.collect()}
+    unsigned = bits.view(np.uint64)
+    near = np.bitwise_count(unsigned[:, None] ^ unsigned[None, :]) <= 3
+    group = bits.copy()
+    for _ in range(10):
+        group = np.array([group[own].min() for own in near])
+    assert [found.get(int(own), int(own)) for own in bits] == group.tolist()
+
+
+def test_long_texts_are_cut_between_words(monkeypatch):
+    text = "\n".join(f"word{at}" for at in range(200))
+    monkeypatch.setattr(toxicity, "_PIECE", 100)
+    assert all(text[toxicity._next_space(text, at)] == "\n" for at in range(100, 1000, 100))
+
+
 def test_passages_that_stand_earlier_go(docs, texts, nothing):
     seen, expected = set(), {}
     for at, text in enumerate(texts):

@@ -65,7 +65,9 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def close_pairs(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions in two tiles whose fingerprints differ in at most ``radius`` bits."""
-    rows, columns = np.nonzero(np.bitwise_count(left[:, None] ^ right[None, :]) <= radius)
+    # Of a signed number, numpy counts the bits of its absolute value.
+    differing = np.bitwise_count(left.view(np.uint64)[:, None] ^ right.view(np.uint64)[None, :])
+    rows, columns = np.nonzero(differing <= radius)
     return rows, columns
 
 

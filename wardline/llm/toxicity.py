@@ -19,6 +19,7 @@ a handful of table look-ups per letter and covers texts of any length.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -51,6 +52,7 @@ LETTERS = "abcdefghijklmnopqrstuvwxyzàáâäçèéêëíîïñóôöùúûüß"
 SYMBOLS = len(LETTERS) + 2
 _DROPPED = 255
 _PIECE = 1 << 20
+_SPACE = re.compile(r"\s")
 
 
 def _symbol_table() -> np.ndarray:
@@ -134,8 +136,9 @@ def worst_word(text: str, table: np.ndarray) -> float:
 
 
 def _next_space(text: str, at: int) -> int:
-    space = text.find(" ", at, at + 4096)
-    return space if space >= 0 else at
+    """The next white space of any kind, or ``at`` if the word there is longer than any word."""
+    space = _SPACE.search(text, at, at + 4096)
+    return space.start() if space else at
 
 
 def features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -261,12 +264,12 @@ def fit(texts: list[str], toxic: np.ndarray) -> tuple[np.ndarray, float, float,
     """Learn from labelled texts: weight per letter triple, bias, and the curve's slope and offset.
 
     Two thirds of the texts train the machine and the rest fit the curve.  With no
-    toxic or no clean text, every text gets the same score.
+    toxic or no clean text there is nothing to tell them apart by, and every text
+    scores nearly 0.
     """
     toxic = np.asarray(toxic, bool)
     if toxic.all() or not toxic.any():
-        chance = (toxic.sum() + 1) / (len(toxic) + 2)
-        return np.zeros(SYMBOLS**3, np.float32), 0.0, 0.0, float(np.log(chance / (1 - chance)))
+        return np.zeros(SYMBOLS**3, np.float32), 0.0, 0.0, -20.0
     random = np.random.default_rng(SEED)
     fits = np.ones(len(texts), bool)
     for label in (True, False):
