@@ -41,7 +41,7 @@ RANK_MAPS = 1 << 14
 OPEN, CLOSE = "\u0100", "\u0101"
 SEAM = CLOSE + OPEN
 #: Characters of text whose distinct pieces are merged together, unless one text is longer.
-BLOCK_CHARACTERS = 1 << 25
+BLOCK_CHARACTERS = 3 << 22
 
 
 def default_ranks() -> str:
@@ -93,13 +93,11 @@ def merged_ids(pieces: Column, ranks: dict[bytes, int]) -> Column:
 
         def merges_in(text: Column) -> Column:
             """The merges of all stretches that are tokens."""
-            starts = F.sequence(F.lit(1), F.length(text) - 1)
-            found = F.flatten(F.transform(starts, lambda at: F.transform(
-                F.sequence(F.lit(2), F.length(text) - at + 1), lambda size: entry(F.substring(text, at, size)))))
-            windows = F.transform(starts, lambda at: F.substring(text, at, F.lit(longest)))
-            stretches = F.array_distinct(F.flatten(F.transform(windows, lambda window: F.transform(
-                F.sequence(F.lit(2), F.length(window)), lambda size: F.substring(window, F.lit(1), size)))))
-            return F.when(F.length(text) <= longest, found).otherwise(F.transform(stretches, entry))
+            windows = F.transform(F.sequence(F.lit(1), F.length(text) - 1), lambda at: F.substring(text, at, F.lit(longest)))
+            stretches = F.flatten(F.transform(windows, lambda window: F.transform(
+                F.sequence(F.lit(2), F.length(window)), lambda size: F.substring(window, F.lit(1), size))))
+            # Only in long pieces is it worth while to look for repeats first.
+            return F.transform(F.when(F.length(text) <= longest, stretches).otherwise(F.array_distinct(stretches)), entry)
 
         def merged(text: Column) -> Column:
             merges = F.sort_array(F.filter(merges_in(text), lambda merge: merge.isNotNull()))
