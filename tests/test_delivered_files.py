@@ -10,6 +10,7 @@ from wardline.plans.loads import stage_files
 from wardline.schemas import EMPLOYEE_COLUMNS
 from wardline.sources.delivered import UnknownFormat, read_delivered_files, stage_delivered_files
 from wardline.sources.sinks import write_partitioned
+from wardline.sources.versions import read_published
 
 HEADER = ",".join(EMPLOYEE_COLUMNS)
 # Two made-up employees; the second has an empty title, a quoted comma and an ampersand.
@@ -197,10 +198,10 @@ def test_truncated_files_are_quarantined_whole(spark, scratch):
         ("none.xml", "xml", "<EmployeeList></EmployeeList>"),
         ("good.json", "json", '[{"employee_id": "5"}]'),
     ]
-    paths = f"{scratch}/staging", f"{scratch}/quarantine"
-    rows, quarantined = stage_files(_files(spark, bodies), "employees", *paths)
+    rows, quarantined = stage_files(_files(spark, bodies), "employees", scratch)
     assert [row.employee_id for row in rows.collect()] == ["5"]
     assert {(row.filename, row.line, row.reason) for row in quarantined.collect()} == {
         (name, body, "unreadable_file") for name, _, body in bodies[:2]}
-    rows, quarantined = stage_files(_files(spark, bodies[2:4]), "employees", *paths)
+    rows, quarantined = stage_files(_files(spark, bodies[2:4]), "employees", scratch)
     assert rows.count() == quarantined.count() == 0
+    assert read_published(spark, scratch, "raw_employees").count() == 0

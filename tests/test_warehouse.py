@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from wardline.plans.history import KeyViolation, build_employee_current_upsert
 from wardline.plans.models import build_daily_hours_forecast
-from wardline.plans.warehouse import PublishBlocked, refresh, refresh_warehouse
-from wardline.schemas import EMPLOYEE_EXTRACT, TIMESHEET_EXTRACT
+from wardline.plans.warehouse import PublishBlocked, load_delivered_files, refresh, refresh_warehouse
+from wardline.schemas import EMPLOYEE_COLUMNS, EMPLOYEE_EXTRACT, TIMESHEET_EXTRACT
+from wardline.sources.versions import Version, current_version, read_published
 
 AT = dt.datetime(2024, 1, 2, 6, 0)
 
@@ -79,3 +80,66 @@ def test_forecast_ignores_a_mistyped_future_date_and_keeps_idle_centres(spark):
     assert min(r.forecast_date for r in plain) == dt.date(2024, 1, 2)
     assert build_daily_hours_forecast(lines.union(idle).union(mistyped)).orderBy("cost_center", "forecast_date").collect() == plain
     assert build_daily_hours_forecast(lines.limit(0)).count() == 0
+
+
+def _documents(spark, timesheet_lines, salary="9000"):
+    """Made-up deliveries: a roster in two pieces, and one timesheet file with a line cut short."""
+    header = ",".join(EMPLOYEE_COLUMNS)
+    pieces = [
+        ("e.csv", "employees", "csv", f"{header}\n101,Ana,Reed,10,Ward A,-,Ward Mgr,{salary},2015-03-02,01-01-1700,,1980-01-15,1,North\n,No,Id,,,,,,,,,,,\n"),
+        ("e.csv", "employees", "csv", f"{header}\n102,Bo,Lind,20,Stores,101,Clerk,6000,2018-07-09,01-01-1700,,1990-05-20,0.9,North\n102,Bo\n"),
+        ("t.json", "timesheets", "json", "[" + ",".join(timesheet_lines) + "]"),
+    ]
+    return spark.createDataFrame([(name, feed, kind, AT, body) for name, feed, kind, body in pieces],
+                                 "filename string, feed string, file_format string, received_at timestamp_ntz, body string")
+
+
+def _line(employee, paycode="WRK"):
+    return ('{"employee_id": "%s", "cost_center": "10", "punch_in_time": "2024-01-01 07:00:00", "punch_out_time": '
+            '"2024-01-01 15:00:00", "punch_apply_date": "2024-01-01", "hours_worked": "8", "paycode": "%s"}' % (employee, paycode))
+
+
+def test_delivered_files_become_a_star(spark, scratch):
+    load_delivered_files(_documents(spark, [_line("101"), _line("101"), _line("102", "ABSENT"), _line("999")]), scratch)
+    fact = read_published(spark, scratch, "fact_timesheet").orderBy("employee_id").collect()
+    assert [(r.employee_id, r.hours_worked, r.attendance, r.num_teammates_absent) for r in fact] == [
+        (1, 16.0, True, 1), (1, 16.0, True, 1), (2, None, False, 0)]
+    assert read_published(spark, scratch, "fact_employee").count() == 2
+    assert [r.line for r in read_published(spark, scratch, "quarantine_employees").collect()] == ["102,Bo"]
+    assert spark.read.parquet(f"{scratch}/archive_employees").where("filename = 'e.csv'").count() == 3
+    # A second run of the same files changes nothing; other content of a file replaces it.
+    load_delivered_files(_documents(spark, [_line("102")], salary="1"), scratch)
+    load_delivered_files(_documents(spark, [_line("102")], salary="1"), scratch)
+    assert [r.employee_id for r in read_published(spark, scratch, "fact_timesheet").collect()] == [2]
+    assert spark.read.parquet(f"{scratch}/archive_employees").count() == 3
+    assert spark.read.parquet(f"{scratch}/archive_timesheets").count() == 1
+
+
+def test_a_load_that_stops_leaves_the_last_version_whole(spark, scratch, monkeypatch):
+    load_delivered_files(_documents(spark, [_line("101")]), scratch)
+    before = {name: read_published(spark, scratch, name) for name in ("raw_employees", "dim_role", "fact_employee", "fact_timesheet")}
+    rows = {name: sorted(map(str, table.collect())) for name, table in before.items()}
+    write = Version.write
+
+    def stop_at_the_fact(self, name, table, order=()):
+        if name == "fact_timesheet":
+            raise InterruptedError
+        return write(self, name, table, order)
+
+    monkeypatch.setattr(Version, "write", stop_at_the_fact)
+    with pytest.raises(InterruptedError):
+        load_delivered_files(_documents(spark, [_line("102")], salary="1"), scratch)
+    assert {name: sorted(map(str, read_published(spark, scratch, name).collect())) for name in rows} == rows
+    monkeypatch.undo()
+    load_delivered_files(_documents(spark, [_line("102")], salary="1"), scratch)
+    assert read_published(spark, scratch, "fact_employee").where("salary = 1").count() == 1
+    # Whoever was reading the old version still has it.
+    assert {name: sorted(map(str, table.collect())) for name, table in before.items()} == rows
+
+
+def test_a_new_warehouse_is_empty(spark, scratch):
+    assert current_version(spark, scratch) is None
+    with pytest.raises(ValueError):
+        read_published(spark, scratch, "dim_role")
+    load_delivered_files(_documents(spark, []).limit(0), scratch)
+    assert read_published(spark, scratch, "fact_timesheet").count() == 0

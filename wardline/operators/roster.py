@@ -23,15 +23,16 @@ def current_roster(employees: DataFrame) -> DataFrame:
     """One row per employee_id: its row in the latest-received file holding it.
 
     '' reads as NULL.  The latest file is the one with the largest
-    received_at (then filename).  Resolved with one hash aggregate on
+    received_at; of differing rows received together the largest counts,
+    compared column by column, NULL lowest.  Resolved with one hash aggregate on
     employee_id, which combines map-side before the shuffle, so a hot id
     never sends all of its rows to one task.
     """
     cols = list(EMPLOYEE_COLUMNS) + ["filename", "received_at"]
     rows = null_blanks(employees.select(*cols), EMPLOYEE_COLUMNS)
-    ordered = ["received_at", "filename", *EMPLOYEE_ATTRIBUTES]
+    ordered = ["received_at", *EMPLOYEE_ATTRIBUTES, "filename"]
     latest = rows.groupBy("employee_id").agg(F.max(F.struct(*ordered)).alias("r"))
-    return latest.select("employee_id", *[F.col(f"r.{c}").alias(c) for c in ordered[2:]],
+    return latest.select("employee_id", *[F.col(f"r.{c}").alias(c) for c in EMPLOYEE_ATTRIBUTES],
                          F.col("r.filename").alias("filename"),
                          F.col("r.received_at").alias("received_at"))
 

@@ -9,6 +9,8 @@ day is pre-aggregated or split rather than sent whole to one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -226,19 +228,27 @@ def build_fact_timesheet(timesheets: DataFrame, fact_employee: DataFrame, dim_sh
                           dim_shift, dim_period)
 
 
-def build_star(employees: DataFrame, timesheets: DataFrame) -> dict[str, DataFrame]:
-    """All dimensions and both facts from the two extracts, with agreeing keys."""
+def build_star(employees: DataFrame, timesheets: DataFrame,
+               store: Callable[[str, DataFrame], DataFrame] = lambda name, table: table) -> dict[str, DataFrame]:
+    """All dimensions and both facts from the two extracts, with agreeing keys.
+
+    ``store`` may write each table as soon as it is built and return it as
+    stored; the facts then look their keys up in the stored dimensions.
+    """
     numbered = numbered_roster(current_roster(employees))
-    dims = {
+    star = {
         "dim_department": build_dim_department(numbered),
         "dim_role": build_dim_role(numbered),
         "dim_status": build_dim_status(numbered),
         "dim_period": build_dim_period(numbered),
         "dim_shift": build_dim_shift(timesheets),
     }
-    fact_employee_df = build_fact_employee(numbered, dims["dim_department"], dims["dim_role"], dims["dim_status"])
-    fact_timesheet_df = build_fact_timesheet(timesheets, fact_employee_df, dims["dim_shift"], dims["dim_period"])
-    return {**dims, "fact_employee": fact_employee_df, "fact_timesheet": fact_timesheet_df}
+    star = {name: store(name, table) for name, table in star.items()}
+    star["fact_employee"] = store("fact_employee", build_fact_employee(
+        numbered, star["dim_department"], star["dim_role"], star["dim_status"]))
+    star["fact_timesheet"] = store("fact_timesheet", build_fact_timesheet(
+        timesheets, star["fact_employee"], star["dim_shift"], star["dim_period"]))
+    return star
 
 
 def timesheet_daily(spark: SparkSession, folder: str) -> DataFrame:

@@ -82,8 +82,8 @@ ROSTER_CTE = f"""emp AS (
   SELECT employee_id, {_NULLED}, filename, received_at FROM employee_extract),
 roster AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY employee_id ORDER BY received_at DESC, filename DESC,
+    SELECT *, row_number() OVER (PARTITION BY employee_id ORDER BY received_at DESC,
       first_name DESC, last_name DESC, department_id DESC, department_name DESC, manager_employee_id DESC,
       employee_role DESC, salary DESC, hire_date DESC, terminated_date DESC, terminated_reason DESC,
-      dob DESC, fte DESC, location DESC) AS rn
+      dob DESC, fte DESC, location DESC, filename DESC) AS rn
     FROM emp) WHERE rn = 1)"""

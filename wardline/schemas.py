@@ -39,8 +39,6 @@ def text_schema(columns) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
 
 
-RAW_EMPLOYEES = text_schema(EMPLOYEE_COLUMNS)
-RAW_TIMESHEETS = text_schema(TIMESHEET_COLUMNS)
 ARCHIVE_EMPLOYEES = text_schema(EMPLOYEE_COLUMNS + ("filename",))
 ARCHIVE_TIMESHEETS = text_schema(TIMESHEET_COLUMNS + ("filename",))
 

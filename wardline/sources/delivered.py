@@ -51,21 +51,21 @@ def _csv_field_count(line):
     return F.size(F.split(F.regexp_replace(line, QUOTED_FIELD, "q"), ",", -1))
 
 
-def csv_lines(files: DataFrame) -> DataFrame:
-    """Data lines of CSV bodies with their header, position and field counts.
+def csv_lines(files: DataFrame, kept: list[str]) -> DataFrame:
+    """Data lines of CSV bodies with their header, position and field counts, next to the ``kept`` columns.
 
     Line ends (\\r\\n or \\n) are not part of values; a final newline adds no line.
     """
     arr = files.where(F.lower("file_format") == "csv").select(
-        "filename", F.split(F.regexp_replace("body", r"\r?\n$", ""), r"\r?\n", -1).alias("lines")
+        *kept, F.split(F.regexp_replace("body", r"\r?\n$", ""), r"\r?\n", -1).alias("lines")
     )
     exploded = arr.select(
-        "filename",
+        *kept,
         F.col("lines")[0].alias("header"),
         F.posexplode(F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0)))).alias("pos", "line"),
     )
     return exploded.select(
-        "filename",
+        *kept,
         (F.col("pos") + 2).alias("line_number"),
         "line",
         F.split("header", ",", -1).alias("header_names"),
@@ -74,19 +74,19 @@ def csv_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def _stage_csv(files: DataFrame, columns) -> tuple[DataFrame, DataFrame]:
-    lines = csv_lines(files)
+def _stage_csv(files: DataFrame, columns, kept: list[str]) -> tuple[DataFrame, DataFrame]:
+    lines = csv_lines(files, kept)
     good = lines.where(F.col("n_fields") == F.col("n_header"))
     width = good.agg(F.max("n_header")).first()[0] or 1
     schema = ", ".join(f"c{i} string" for i in range(width))
     parsed = good.select(
-        "filename", "header_names",
+        *kept, "header_names",
         F.from_csv("line", schema, {"escape": '"', "mode": "PERMISSIVE"}).alias("r"),
     )
     values = F.array(*[F.col(f"r.c{i}") for i in range(width)])
     rows = parsed.select(
         *[F.get(values, F.array_position("header_names", F.lit(c)) - 1).alias(c) for c in columns],
-        "filename",
+        *kept,
     )
     quarantined = lines.where(F.col("n_fields") != F.col("n_header")).select(
         "filename", "line_number", "line", F.lit("wrong_field_count").alias("reason")
@@ -100,31 +100,31 @@ def _unreadable(files: DataFrame) -> DataFrame:
         "filename", F.lit(None).cast("int").alias("line_number"), F.col("body").alias("line"), F.lit("unreadable_file").alias("reason"))
 
 
-def _stage_json(files: DataFrame, columns) -> tuple[DataFrame, DataFrame]:
+def _stage_json(files: DataFrame, columns, kept: list[str]) -> tuple[DataFrame, DataFrame]:
     parsed = files.where(F.lower("file_format") == "json").select(
-        "filename", "body", F.from_json("body", "array<map<string,string>>").alias("records")
+        *kept, "body", F.from_json("body", "array<map<string,string>>").alias("records")
     )
-    records = parsed.select("filename", F.explode("records").alias("m"))
-    return records.select(*[F.col("m")[c].alias(c) for c in columns], "filename"), _unreadable(parsed.where("records is null"))
+    records = parsed.select(*kept, F.explode("records").alias("m"))
+    return records.select(*[F.col("m")[c].alias(c) for c in columns], *kept), _unreadable(parsed.where("records is null"))
 
 
-def _stage_xml(files: DataFrame, columns, record_tag: str) -> tuple[DataFrame, DataFrame]:
+def _stage_xml(files: DataFrame, columns, kept: list[str], record_tag: str) -> tuple[DataFrame, DataFrame]:
     fields = ", ".join(f"{c}: string" for c in columns)
     schema = f"{record_tag} array<struct<{fields}>>, _corrupt_record string"
     parsed = files.where(F.lower("file_format") == "xml").select(
-        "filename", "body", F.from_xml("body", schema, {"ignoreSurroundingSpaces": "false"}).alias("file")
+        *kept, "body", F.from_xml("body", schema, {"ignoreSurroundingSpaces": "false"}).alias("file")
     )
     is_bad = F.col("file").isNull() | F.col("file._corrupt_record").isNotNull()
-    records = parsed.where(~is_bad).select("filename", F.explode(F.col("file").getField(record_tag)).alias("r"))
-    return records.select(*[F.col(f"r.{c}").alias(c) for c in columns], "filename"), _unreadable(parsed.where(is_bad))
+    records = parsed.where(~is_bad).select(*kept, F.explode(F.col("file").getField(record_tag)).alias("r"))
+    return records.select(*[F.col(f"r.{c}").alias(c) for c in columns], *kept), _unreadable(parsed.where(is_bad))
 
 
 def stage_delivered_files(files: DataFrame, feed: str, check: bool = True) -> tuple[DataFrame, DataFrame]:
     """Parse one feed's delivered files into staging rows and a quarantine.
 
-    ``files`` has filename, feed, file_format and body.  Returns
-    (rows, quarantine): rows hold the feed's columns as text plus filename,
-    with '' as NULL; quarantine holds CSV lines whose field count differs
+    ``files`` has filename, feed, file_format and body, and may have received_at.
+    Returns (rows, quarantine): rows hold the feed's columns as text, with '' as
+    NULL, plus filename and, if given, received_at; quarantine holds CSV lines whose field count differs
     from their header's, and the whole text of JSON and XML files that do not
     parse, such as truncated ones.  JSON and XML fields bind by name, CSV fields by
     the header's positions.
@@ -133,9 +133,10 @@ def stage_delivered_files(files: DataFrame, feed: str, check: bool = True) -> tu
     mine = files.where(F.col("feed") == F.lit(feed))
     if check:
         check_formats(mine)
-    staged = [_stage_csv(mine, columns), _stage_json(mine, columns), _stage_xml(mine, columns, record_tag)]
+    kept = [c for c in ("filename", "received_at") if c in files.columns]
+    staged = [_stage_csv(mine, columns, kept), _stage_json(mine, columns, kept), _stage_xml(mine, columns, kept, record_tag)]
     rows, quarantined = (reduce(DataFrame.unionByName, parts) for parts in zip(*staged))
-    rows = rows.select(*[blank_to_null(F.col(c)).alias(c) for c in columns], "filename")
+    rows = rows.select(*[blank_to_null(F.col(c)).alias(c) for c in columns], *kept)
     return rows, quarantined
 
 

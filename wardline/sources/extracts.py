@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 EMPLOYEE_EXTRACT = "employee_extract"
 TIMESHEET_EXTRACT = "timesheet_extract"
 EXTRACT_FILES = "extract_files"
+SNAPSHOT_FILES = "snapshot_files"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -34,3 +35,8 @@ def timesheet_extract(spark: SparkSession, folder: str) -> DataFrame:
 def extract_files(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered extract files, one row per whole file body."""
     return read_table(spark, folder, EXTRACT_FILES)
+
+
+def snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered roster snapshots, one row per piece; the pieces of a file share its name."""
+    return read_table(spark, folder, SNAPSHOT_FILES)
