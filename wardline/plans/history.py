@@ -12,8 +12,10 @@ from wardline.operators.roster import (
     file_rows,
     file_versions,
 )
-from wardline.schemas import EMPLOYEE_ATTRIBUTES, EMPLOYEE_COLUMNS
+from wardline.schemas import EMPLOYEE_ATTRIBUTES, EMPLOYEE_COLUMNS, EMPLOYEE_EXTRACT
+from wardline.session import scratch_path
 from wardline.sources.extracts import employee_extract
+from wardline.sources.keyed import merge_keyed, read_keyed
 from wardline.plans.sql_fragments import ROSTER_CTE, dept
 
 
@@ -35,6 +37,16 @@ def build_employee_current_upsert(employees: DataFrame, check: bool = True) -> D
     return current_roster(employees).select(*EMPLOYEE_COLUMNS, "filename", "received_at")
 
 
+def merge_current_employees(changes: DataFrame, root: str) -> None:
+    """Upsert roster rows into the stored current-employee table by employee_id; the latest delivery wins."""
+    merge_keyed(current_roster(changes).select(*EMPLOYEE_COLUMNS, "filename", "received_at"), root, ["employee_id"], current_roster)
+
+
+def read_current_employees(spark: SparkSession, root: str) -> DataFrame:
+    """The stored current-employee table."""
+    return read_keyed(spark, root, EMPLOYEE_EXTRACT)
+
+
 def _differs(c: str):
     return ~F.col(c).eqNullSafe(F.col(f"prev_{c}"))
 
@@ -95,9 +107,11 @@ def build_department_transfers(employees: DataFrame) -> DataFrame:
     )
 
 
-def employee_current_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Current-employee table keyed by employee_id; the latest delivery wins."""
-    return build_employee_current_upsert(employee_extract(spark, folder))
+def employee_current_upsert(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Merge the snapshot rows into the current-employee table at ``root`` and return the table."""
+    root = root or scratch_path(spark, "current-employees")
+    merge_current_employees(build_employee_current_upsert(employee_extract(spark, folder)), root)
+    return read_current_employees(spark, root)
 
 
 def employee_history_scd2(spark: SparkSession, folder: str) -> DataFrame:

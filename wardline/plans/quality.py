@@ -21,6 +21,7 @@ from wardline.functions import (
 )
 from wardline.plans.facts import build_star
 from wardline.schemas import EMPLOYEE_COLUMNS, TIMESHEET_COLUMNS
+from wardline.session import scratch_path
 from wardline.sources.extracts import employee_extract, timesheet_extract
 from wardline.plans.sql_fragments import bdate, dec, punch, us_date, PLAIN_DECIMAL_RE
 
@@ -238,9 +239,17 @@ def check_values(spark: SparkSession, folder: str) -> DataFrame:
     return build_check_values(employee_extract(spark, folder), timesheet_extract(spark, folder))
 
 
-def quarantine_timesheet_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every timesheet line with the first rule it fails (NULL when loadable)."""
-    return build_quarantine_timesheet_lines(timesheet_extract(spark, folder))
+def quarantine_timesheet_lines(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Every timesheet line with the first rule it fails (NULL when loadable).
+
+    Loadable and quarantined lines are stored as two tables under ``root``; the
+    result is both together.
+    """
+    root = root or scratch_path(spark, "timesheet-lines")
+    loadable, quarantined = f"{root}/loadable", f"{root}/quarantined"
+    classified = build_quarantine_timesheet_lines(timesheet_extract(spark, folder))
+    write_quarantine_split(classified, loadable, quarantined)
+    return spark.read.schema(classified.schema).parquet(loadable, quarantined)
 
 
 def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
