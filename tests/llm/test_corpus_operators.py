@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 
 import numpy as np
 import pytest
@@ -197,6 +198,24 @@ def test_packed_tokens_are_the_tokenizers(docs, texts):
     assert max(ends.values()) <= 64
 
 
+def test_many_numbers_are_placed_as_in_one_pass(spark):
+    """Invented numbers, more than one fold adds up: plain ones, phones, and cards of which a tenth pass."""
+    makers = (lambda at: str(at * 7919), lambda at: f"+49 30 {10**6 + at}", lambda at: f"{4 * 10**15 + at * 37}é", lambda at: f"10.0.{at % 300}.1")
+    text = " x ".join(makers[at % 4](at) for at in range(4000))
+
+    def luhn(digits):
+        doubled = [int(digit) * (1 + at % 2) for at, digit in enumerate(reversed(digits))]
+        return sum(number - 9 * (number > 9) for number in doubled) % 10 == 0
+
+    cards = [match.span() for match in re.finditer(r"[0-9]([\x20-]?[0-9])+", text)
+             if 16 <= len(digits := re.sub("[^0-9]", "", match[0])) <= 19 and luhn(digits)]
+    phones = [match.span() for match in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text) if 8 <= len(re.sub("[^0-9]", "", match[0])) <= 15]
+    hosts = [match.span() for match in re.finditer(r"[0-9]+(\.[0-9]+){3}", text) if all(int(part) < 256 for part in match[0].split("."))]
+    found = personal_data.find_spans(spark.createDataFrame([(text,)], "text string")).first().pii_spans
+    assert [(span.start, span.end) for span in found if span.kind in ("ip", "card", "phone")] == hosts + cards + phones
+    assert cards and phones and hosts
+
+
 def test_personal_data(spark):
     text = "é mail a@b.co_d@e.fr from 10.0.0.300 or 10.0.0.3, card 4111 1111 1111 1111, IBAN GB82 WEST 1234 5698 7654 32, +1 (555) 123-4567."
     docs = spark.createDataFrame([(1, text), (2, None), (3, ""), (4, "1" * 50000)], "doc_id long, text string")

@@ -17,7 +17,8 @@ from wardline.llm.tables import documents
 #: Possessive repeats keep long runs of digits or letters from piling up on the stack.
 EMAIL = (r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
-CARD = r"[0-9](?:[\x20-]?[0-9])++"
+#: A whole run of digits, if there are enough of them for a card.
+CARD = r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){12,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
 
@@ -30,6 +31,8 @@ CONTEXT = {
     "iban": "iban|account|bank|konto|compte|cuenta",
 }
 CONTEXT_CHARACTERS = 40
+#: Numbers that one fold adds up.
+SUMMED_AT_ONCE = 256
 #: Spans beyond the plain formats need this score.
 LEAST_SCORE = 0.8
 
@@ -107,22 +110,45 @@ KINDS = (
 BASE_KINDS = tuple(kind.name for kind in KINDS if kind.always)
 
 
-def _spans(text: Column, kind: Kind, found: Column) -> Column:
-    """Confirmed matches with their place in code points, end exclusive, and their score.
+def _with(value: Column, use) -> Column:
+    """``use(value)``, with the value worked out once and not wherever it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _sums_before(numbers: Column) -> Column:
+    """For each number in an array, the sum of those before it.
 
-    A match begins after all text between matches and all matches before it.
+    The fold copies its array at each step, so long arrays are summed in chunks.
     """
-    between = F.transform(F.split(text, kind.pattern, -1), F.length)
-    none = F.lit(None).cast("array<struct<value:string,start:int>>")
-    start = F.struct(F.coalesce(none, F.array()).alias("spans"), F.lit(0).alias("at"), F.lit(1).alias("next"))
 
-    def place(state: Column, value: Column) -> Column:
-        at = state["at"] + F.get(between, state["next"] - 1)
-        span = F.struct(value.alias("value"), at.alias("start"))
-        return F.struct(F.concat(state["spans"], F.array(span)).alias("spans"), (at + F.length(value)).alias("at"),
-                        (state["next"] + 1).alias("next"))
+    def sums(part: Column) -> Column:
+        start = F.struct(F.array().cast("array<int>").alias("sums"), F.lit(0).alias("total"))
+        return F.aggregate(part, start, lambda state, number: F.struct(
+            F.concat(state["sums"], F.array(state["total"])).alias("sums"), (state["total"] + number).alias("total")), lambda state: state["sums"])
+
+    def joined(chunks: Column) -> Column:
+        totals = F.transform(chunks, lambda chunk: F.aggregate(chunk, F.lit(0), lambda total, number: total + number))
+        return _with(sums(totals), lambda before: F.flatten(F.transform(
+            chunks, lambda chunk, at: F.transform(sums(chunk), lambda total: total + F.get(before, at)))))
+
+    places = F.sequence(F.lit(0), F.greatest(F.size(numbers) - 1, F.lit(0)), F.lit(SUMMED_AT_ONCE))
+    return _with(F.transform(places, lambda at: F.slice(numbers, at + 1, F.lit(SUMMED_AT_ONCE))), joined)
+
 
-    placed = F.aggregate(found, start, place)["spans"]
+def _placed(text: Column, kind: Kind, found: Column) -> Column:
+    """All matches with their place: a match begins after all text between matches and all matches before it."""
+
+    def spans(between: Column) -> Column:
+        sizes = F.zip_with(F.slice(between, F.lit(1), F.size(found)), found, lambda gap, value: gap + F.length(value))
+        ends = F.zip_with(_sums_before(sizes), F.slice(between, F.lit(1), F.size(found)), lambda before, gap: before + gap)
+        return F.zip_with(found, ends, lambda value, start: F.struct(value.alias("value"), start.alias("start")))
+
+    return _with(F.transform(F.split(text, kind.pattern, -1), F.length), spans)
+
+
+def _spans(text: Column, kind: Kind, found: Column) -> Column:
+    """Confirmed matches with their place in code points, end exclusive, and their score."""
+    placed = _placed(text, kind, found)
     words = CONTEXT[kind.name.removeprefix("short_")]
 
     def judge(span: Column) -> Column:
