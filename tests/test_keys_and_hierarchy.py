@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
+import pytest
 
-from wardline.operators.hierarchy import ancestor_pairs, chain_tops, manager_links
+from wardline.operators.hierarchy import chain_tops, manager_links
 from wardline.operators.keys import number_rows
 from wardline.plans.hierarchy import build_org_headcount_rollup
 from wardline.schemas import EMPLOYEE_COLUMNS
@@ -58,16 +60,18 @@ def test_chain_tops(spark):
         assert got[e] == (None, None, True)
 
 
-def test_rollup_matches_brute_force(spark):
-    up, anc = _brute_ancestors(PAIRS)
-    got = {(r.employee_id, r.ancestor_id) for r in ancestor_pairs(manager_links(_roster(spark, PAIRS))).collect()}
-    want = {(e, a) for e, lst in anc.items() for a in lst if a != e}
-    assert got == want
-    rollup = {r.manager_id: (r.direct_reports, r.total_reports, r.active_reports)
-              for r in build_org_headcount_rollup(_roster(spark, PAIRS, terminated={"4"})).collect()}
-    assert rollup["1"] == (1, 3, 2)
-    assert rollup["7"] == (2, 3, 3)
-    assert "5" not in rollup and "77" not in rollup
+@pytest.mark.parametrize("seed", [None, 1, 2, 3])
+def test_rollup_matches_brute_force(spark, seed):
+    """The small example, then a tree of long chains, then random links with cycles of several lengths."""
+    draw = random.Random(seed)
+    pairs = PAIRS if seed is None else [(str(at), str(draw.randrange(60) if seed > 1 else max(at - draw.randrange(1, 4), 0))) for at in range(60)]
+    up, above = _brute_ancestors(pairs)
+    gone = {"4"} if seed is None else {str(draw.randrange(60)) for _ in range(20)}
+    below = {manager: [own for own in above if own != manager and manager in above[own]] for manager in above}
+    expected = {manager: (sum(boss == manager for boss in up.values()), len(own), len(set(own) - gone))
+                for manager, own in below.items() if manager in up.values()}
+    rows = build_org_headcount_rollup(_roster(spark, pairs, terminated=gone)).collect()
+    assert {row.manager_id: tuple(row)[1:] for row in rows} == expected
 
 
 def test_overlapping_pairs_match_brute_force(spark):

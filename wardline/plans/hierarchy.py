@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions import is_active
-from wardline.operators.hierarchy import ancestor_pairs, chain_tops, manager_links
+from wardline.operators.hierarchy import chain_tops, manager_links, totals_below
 from wardline.operators.roster import current_roster
 from wardline.sources.extracts import employee_extract
 
@@ -19,16 +19,11 @@ def build_reporting_chain_depth(roster: DataFrame) -> DataFrame:
 def build_org_headcount_rollup(roster: DataFrame) -> DataFrame:
     """Direct, total and active reports below every manager at any depth."""
     links = manager_links(roster)
-    active = roster.select("employee_id", is_active("terminated_date").alias("active"))
-    direct = links.where(F.col("manager_id").isNotNull()).groupBy(F.col("manager_id")).agg(
-        F.count(F.lit(1)).alias("direct_reports")
-    )
-    below = ancestor_pairs(links).join(active, "employee_id", "inner").groupBy(
-        F.col("ancestor_id").alias("manager_id")
-    ).agg(F.count(F.lit(1)).alias("total_reports"), F.sum(F.col("active").cast("long")).alias("active_reports"))
-    return direct.join(below, "manager_id", "inner").select(
-        "manager_id", "direct_reports", "total_reports", "active_reports"
-    )
+    members = roster.select("employee_id", F.lit(1).cast("long").alias("reports"), is_active("terminated_date").cast("long").alias("active"))
+    direct = links.where(F.col("manager_id").isNotNull()).groupBy("manager_id").agg(F.count(F.lit(1)).alias("direct_reports"))
+    below = totals_below(links, members, ["reports", "active"]).withColumnRenamed("employee_id", "manager_id")
+    return direct.join(below, "manager_id").select(
+        "manager_id", "direct_reports", F.col("below_reports").alias("total_reports"), F.col("below_active").alias("active_reports"))
 
 
 def reporting_chain_depth(spark: SparkSession, folder: str) -> DataFrame:
