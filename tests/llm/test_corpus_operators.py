@@ -305,3 +305,17 @@ def test_toxicity_on_held_out_texts():
     for disguised in ("g-r-u-f-f-l-e", "g r u f f l e", "gruxffle"):
         assert toxicity.worst_word(disguised, table) > toxicity.worst_word("taremolin", table)
     assert toxicity.worst_word("", table) == -np.inf
+
+
+def test_sources_take_turns_in_the_mix(spark, scratch):
+    """Made-up texts: two sources of equal size, the second weighing twice as much, and a text without words."""
+    rows = [(at, " ".join(["word"] * 700), "ab"[at % 2]) for at in range(80)] + [(80, None, "a")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{scratch}/documents.parquet")
+    found = mixing.document_mix(spark, scratch).collect()
+    places = [(place, "ab"[row.doc_id % 2]) for row in found for place in row.positions]
+    own = {name: sorted({place for place, source in places if source == name}) for name in "ab"}
+    assert not set(own["a"]) & set(own["b"]) and [row.positions for row in found if row.doc_id == 80] == [[]]
+    # Any stretch of the mix holds both sources close to their shares; what the slots leave over comes after them.
+    for start in range(0, 80 * 700 // mixing.BLOCK_WORDS - 12, 6):
+        stretch = [sum(start <= place < start + 12 for place in own[name]) for name in "ab"]
+        assert 2 <= stretch[0] <= 6 and 6 <= stretch[1] <= 10

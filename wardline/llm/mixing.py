@@ -163,9 +163,10 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words the mix of the whole ``documents`` table takes from each document."""
+    """How many words the mix of the whole ``documents`` table takes from each document, and where they stand in it."""
     placed, mixed = mix(documents(spark, folder))
-    taken = mixed.groupBy("row").agg(F.sum("words").alias("taken"))
+    taken = mixed.groupBy("row").agg(F.sum("words").alias("taken"), F.sort_array(F.collect_set("position")).alias("positions"))
     return placed.join(taken, "row", "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
+        F.coalesce("positions", F.array()).alias("positions"),
     )
