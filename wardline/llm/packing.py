@@ -31,7 +31,9 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Words a task remembers the token ids of.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
+#: Texts whose tokens are held before they are handed on.
+TEXTS_AT_ONCE = 1000
 
 
 def default_tokenizer() -> str:
@@ -93,7 +95,8 @@ def _token_pieces(batches: Iterator[pa.RecordBatch], definition: str, length: in
     encoder = WordIds(definition)
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
     names = ["doc_id", "piece", "start", "ids"]
-    for batch in batches:
+    parts = (batch.slice(at, TEXTS_AT_ONCE) for batch in batches for at in range(0, batch.num_rows, TEXTS_AT_ONCE))
+    for batch in parts:
         ids, rows = batch.column(0).to_pylist(), []
         for doc_id, text in zip(ids, batch.column(1)):
             tokens = encoder.encode(text.as_py() or b"") + end
