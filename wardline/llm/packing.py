@@ -31,7 +31,7 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Words a task remembers the token ids of.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 500_000
 #: Texts whose tokens are held before they are handed on.
 TEXTS_AT_ONCE = 1000
 
@@ -52,8 +52,9 @@ class WordIds(dict):
 
     _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered: int = REMEMBERED_WORDS):
         super().__init__()
+        self._remembered = remembered
         self._tokenizer = Tokenizer.from_str(definition)
         self._merge = self._tokenizer.model.tokenize
         self._parts: dict[str, bytes] = {"": b""}
@@ -81,7 +82,7 @@ class WordIds(dict):
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a whole UTF-8 text."""
-        if len(self) > REMEMBERED_WORDS:
+        if len(self) > self._remembered:
             self.clear()
             self._parts = {"": b""}
         return b"".join(map(self.__getitem__, text.split()))
@@ -91,8 +92,8 @@ def _narrowed(ids: bytes) -> bytes:
     return np.frombuffer(ids, "<u4").astype("<u2").tobytes()
 
 
-def _token_pieces(batches: Iterator[pa.RecordBatch], definition: str, length: int, compact: bool) -> Iterator[pa.RecordBatch]:
-    encoder = WordIds(definition)
+def _token_pieces(batches: Iterator[pa.RecordBatch], definition: str, length: int, compact: bool, remembered: int) -> Iterator[pa.RecordBatch]:
+    encoder = WordIds(definition, remembered)
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
     names = ["doc_id", "piece", "start", "ids"]
     parts = (batch.slice(at, TEXTS_AT_ONCE) for batch in batches for at in range(0, batch.num_rows, TEXTS_AT_ONCE))
@@ -108,7 +109,7 @@ def _token_pieces(batches: Iterator[pa.RecordBatch], definition: str, length: in
 
 
 def token_pieces(docs: DataFrame, tokenizer: str | None = None, length: int = SEQUENCE_TOKENS,
-                 id_col: str = "doc_id", text_col: str = "text", compact: bool = False) -> DataFrame:
+                 id_col: str = "doc_id", text_col: str = "text", compact: bool = False, remembered: int = REMEMBERED_WORDS) -> DataFrame:
     """``doc_id, piece, start, ids``: the tokens of every text, cut only where longer than ``length``.
 
     A document's ids are those of its text followed by the end-of-document id, so
@@ -120,7 +121,7 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, length: int = SE
         definition = file.read()
     narrow = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     return narrow.mapInArrow(
-        partial(_token_pieces, definition=definition, length=length, compact=compact), "doc_id long, piece int, start long, ids binary"
+        partial(_token_pieces, definition=definition, length=length, compact=compact, remembered=remembered), "doc_id long, piece int, start long, ids binary"
     )
 
 
