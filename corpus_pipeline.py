@@ -41,7 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Training sequences: the tokens of every piece (16-bit ids) and its place in a sequence."""
-    pieces = packing.token_pieces(docs, compact=True).select(
+    pieces = packing.token_pieces(docs, compact=True, remembered=300_000).select(
         "doc_id", "piece", "start", F.expr("cast(octet_length(ids) div 2 as bigint)").alias("length"), F.col("ids").alias("tokens"))
     return packing.pack(reliable_checkpoint(pieces))
 
