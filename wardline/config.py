@@ -25,6 +25,7 @@ BREAK = "BREAK"
 ABSENT = "ABSENT"
 CHARGE = "CHARGE"
 ON_CALL = "ON_CALL"
+SICK = "SICK_PAID"
 MEANINGFUL_PAYCODES = (WORK, BREAK, ABSENT, CHARGE, ON_CALL)
 
 # Shift classes by the time of day of the first worked punch: [start, end).

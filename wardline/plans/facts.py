@@ -38,7 +38,7 @@ from wardline.sources.extracts import employee_extract, timesheet_extract
 from wardline.plans.sql_fragments import LINES_CTE, ROSTER_CTE, dec, dept, shift
 
 
-def _day_measures(is_wrk, is_absent, is_break, is_charge, is_on_call, agg):
+def measure_columns(is_wrk, is_absent, is_break, is_charge, is_on_call, agg):
     """The day-measure expressions, applied through ``agg`` (identity or ``.over(w)``)."""
     hours = F.col("hours")
     return [
@@ -63,7 +63,7 @@ def build_timesheet_daily(timesheets: DataFrame) -> DataFrame:
     next morning.  An undated line forms its own NULL-date day.
     """
     t = typed_lines(timesheets)
-    measures = _day_measures(
+    measures = measure_columns(
         F.col("is_wrk"), F.col("is_absent"), F.col("is_break"), F.col("is_charge"), F.col("is_on_call"),
         lambda e: e,
     )
@@ -138,7 +138,7 @@ def day_measures(timesheets: DataFrame) -> DataFrame:
     (a handful at most), for the teammate count.
     """
     t = typed_lines(timesheets)
-    measures = _day_measures(
+    measures = measure_columns(
         F.col("is_wrk"), F.col("is_absent"), F.col("is_break"), F.col("is_charge"), F.col("is_on_call"),
         lambda e: e,
     )
@@ -274,7 +274,9 @@ def fact_timesheet(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 
-_DAILY_SELECT = f"""SELECT employee_id, work_date,
+def daily_select(lines: str = "lines", keys: str = "employee_id, work_date") -> str:
+    """SQL for the day measures of ``lines``, per ``keys``."""
+    return f"""SELECT {keys},
     sum(CASE WHEN is_wrk THEN hours END) AS hours_worked,
     min(CASE WHEN is_wrk THEN in_time END) AS punch_in_time,
     max(CASE WHEN is_wrk THEN out_time END) AS punch_out_time,
@@ -286,9 +288,10 @@ _DAILY_SELECT = f"""SELECT employee_id, work_date,
     coalesce(sum(CASE WHEN is_charge THEN hours END), 0) AS charge_hour,
     bool_or(is_on_call) AS was_on_call,
     coalesce(sum(CASE WHEN is_on_call THEN hours END), 0) AS on_call_hour
-  FROM lines GROUP BY employee_id, work_date"""
+  FROM {lines} GROUP BY {keys}"""
 
-TIMESHEET_DAILY_SQL = f"WITH {LINES_CTE}\n{_DAILY_SELECT}"
+
+TIMESHEET_DAILY_SQL = f"WITH {LINES_CTE}\n{daily_select()}"
 
 TEAM_LINE_COUNT_SQL = """SELECT cost_center, punch_apply_date, count(*) AS line_count
 FROM timesheet_extract WHERE cost_center IS NOT NULL AND punch_apply_date IS NOT NULL
@@ -317,7 +320,7 @@ fe AS (
 FACT_EMPLOYEE_SQL = f"WITH {_FACT_EMPLOYEE_CTES}\nSELECT * FROM fe"
 
 FACT_TIMESHEET_SQL = f"""WITH {LINES_CTE}, {_FACT_EMPLOYEE_CTES},
-daily AS ({_DAILY_SELECT}),
+daily AS ({daily_select()}),
 shifts AS (SELECT CAST(row_number() OVER (ORDER BY name NULLS LAST) AS INTEGER) AS id, name FROM (
   SELECT DISTINCT {shift('t')} AS name FROM (
     SELECT employee_id, work_date, min(in_time) AS t FROM lines WHERE is_wrk GROUP BY 1, 2))),
