@@ -319,3 +319,23 @@ def test_sources_take_turns_in_the_mix(spark, scratch):
     for start in range(0, 80 * 700 // mixing.BLOCK_WORDS - 12, 6):
         stretch = [sum(start <= place < start + 12 for place in own[name]) for name in "ab"]
         assert 2 <= stretch[0] <= 6 and 6 <= stretch[1] <= 10
+
+
+def test_a_repeated_row_is_spread_over_shards(spark):
+    """Two thirds of the bytes are copies of one row, id and all."""
+    rows = [(1, "the same row " * 8)] * 600 + [(number, f"row {number} " * 10) for number in range(2, 302)]
+    placed = sharding.shard_by_bytes(spark.createDataFrame(rows, "doc_id long, text string"), shards=4).collect()
+    held = [sum(row["size"] for row in placed if row.shard == shard) for shard in range(4)]
+    assert len(placed) == len(rows) and max(held) < 1.1 * sum(held) / 4
+
+
+@pytest.mark.parametrize("most_sent", [quality_rules.MOST_SENT, 0])
+def test_cutoffs_need_enough_good_texts(spark, monkeypatch, most_sent):
+    monkeypatch.setattr(quality_rules, "MOST_SENT", most_sent)
+    draw = np.random.default_rng(5)
+    good = [(number, "few" if number < 100 else "many", *map(float, draw.random(len(quality_rules.MEASURES)))) for number in range(6000)]
+    schema = "doc_id long, stratum string, " + ", ".join(f"{name} double" for name in quality_rules.MEASURES)
+    cutoffs = {row.stratum: row.cuts for row in quality_rules.safe_cutoffs(spark.createDataFrame(good, schema)).collect()}
+    assert set(cutoffs) == {"many"}
+    rejected = sum(any(value > cut for value, cut in zip(row[2:], cutoffs["many"])) for row in good[100:])
+    assert 0 < rejected < quality_rules.MAX_FALSE_REJECTION * 5900

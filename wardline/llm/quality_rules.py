@@ -28,6 +28,9 @@ ERROR = 0.05
 #: Shares of good texts that a single measure's cutoff leaves on its good side, from lenient to strict.
 LEVELS = (1.0, 0.9995, 0.999, 0.998, 0.996, 0.993, 0.99, 0.98)
 
+#: Rows of cutoffs, of about 100 bytes each, that are sent to every task; more are joined by stratum.
+MOST_SENT = 100_000
+
 SYMBOLS = "#*$%&|<>"
 CAPITALS = "A-Z"
 MARKS = r"!?:;=_~^\x5B\x5D{}\x5C/"
@@ -122,6 +125,12 @@ def at_most(rejected: Column, tested: Column, share: float) -> Column:
     return F.exp(last) * terms
 
 
+def _to_every_text(cutoffs: DataFrame) -> DataFrame:
+    """Stored cutoffs, sent whole to every task if they are few, so that no stratum's texts have to meet in one."""
+    stored = reliable_checkpoint(cutoffs)
+    return F.broadcast(stored) if stored.count() <= MOST_SENT else stored
+
+
 def _beyond(cuts: Column) -> Column:
     """Whether a measured text lies beyond one of the cutoffs."""
     return F.greatest(*(F.col(name) > F.get(cuts, at) for at, name in enumerate(MEASURES)))
@@ -143,7 +152,7 @@ def safe_cutoffs(good: DataFrame, limit: float = MAX_FALSE_REJECTION, error: flo
     )
     tested = (
         halves.where("not proposes")
-        .join(proposed, "stratum")
+        .join(_to_every_text(proposed), "stratum")
         .groupBy("stratum", "level", "cuts")
         .agg(F.count(F.lit(1)).alias("tested"), F.count_if(_beyond(F.col("cuts"))).alias("rejected"))
     )
@@ -180,7 +189,7 @@ def judge(docs: DataFrame, judged: DataFrame, id_col: str = "doc_id", text_col:
     good = judged.where("quality = 1").select("doc_id").distinct()
     cutoffs = safe_cutoffs(measured.where("not base_failed").join(good, "doc_id"))
     return (
-        measured.join(cutoffs, "stratum", "left")
+        measured.join(_to_every_text(cutoffs), "stratum", "left")
         .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(_beyond(F.col("cuts")), F.lit(False)))
         .drop("stratum", "cuts")
     )

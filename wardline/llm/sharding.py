@@ -73,8 +73,8 @@ def shard_by_bytes(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id"
             (F.octet_length(text) + F.lit(1)).cast("long").alias("size"),
             F.crc32(text.cast("binary")).alias("text_crc32"),
             F.xxhash64(text).alias("text_key"),
-            # Spreads copies of one text evenly, whatever their ids.
-            F.xxhash64(F.col(id_col), F.lit(SAMPLING_SEED)).alias("tie"),
+            # Spreads copies of one text evenly, even if they share their id too.
+            F.xxhash64(F.col(id_col), F.monotonically_increasing_id(), F.lit(SAMPLING_SEED)).alias("tie"),
         )
     )
     total = records.agg(F.sum("size")).first()[0] or 0
