@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 
 from tests.compare import normalise, spark_rows
 from wardline.plans import day_history, erasure, facts, workforce
@@ -103,6 +105,18 @@ def test_contacts_before_sick_leave(spark):
     assert workforce.build_sick_leave_contacts(lines, days_before=3).where("contact_id = '2'").first().shared_hours == 6.0
 
 
+def test_contacts_are_not_shuffled(spark):
+    """Sixty people at one cost centre of whom twenty fall sick meet 1,180 times; only presence is shuffled, not the pairs."""
+    worked = [_work(str(n), "a", "2024-01-09 08:00:00", "2024-01-09 12:00:00") for n in range(60)]
+    lines = _lines(spark, *worked, *(_sick(str(n), "2024-01-10") for n in range(20)))
+    contacts = workforce.build_sick_leave_contacts(lines)
+    assert contacts.count() == 20 * 59
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        contacts.explain("simple")
+    above_join = plan.getvalue().partition("Join [cost_center")[0]
+    assert "Window" in above_join and "Exchange" not in above_join
+
+
 def test_no_rows(spark):
     staff, lines = _staff(spark), _lines(spark)
     for table in (workforce.build_workforce_cube(lines, staff), workforce.build_staff_retention_curve(staff),
