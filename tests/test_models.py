@@ -26,6 +26,21 @@ def test_absence_risk_ranks_and_is_calibrated(spark, data_root):
     assert abs(mean_p - rate) <= 0.25 * rate
 
 
+def test_absence_risk_reads_the_lines_once(spark, data_root):
+    """Fitting makes many passes; none of them may go back to the lines."""
+    folder = os.path.join(data_root, "sf0.001")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    lines = timesheet_extract(spark, folder)
+    models.build_absence_risk_model(lines.mapInArrow(counted, lines.schema), employee_extract(spark, folder)).count()
+    assert read.value == lines.count()
+
+
 def test_attrition_risk_on_held_out_ids(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     emp, ts = employee_extract(spark, folder), timesheet_extract(spark, folder)

@@ -26,6 +26,7 @@ from wardline.functions import (
 )
 from wardline.operators.lines import dated_lines
 from wardline.operators.roster import current_roster
+from wardline.session import reliable_checkpoint, stored
 from wardline.sources.extracts import employee_extract, timesheet_extract
 
 MARCH = dt.date(2024, 3, 1)
@@ -143,15 +144,18 @@ def build_absence_risk_model(timesheets: DataFrame, employees: DataFrame) -> Dat
     absence rate, a smoothed Monday/Friday absence rate, the share of
     night starts, history length, FTE and role class, plus the day's
     weekday.  Training days see their history without themselves.
+
+    Fitting reads its rows many times, so days and training rows are stored first
+    and the lines are read once.
     """
-    days = scheduled_days(timesheets)
+    days = stored(scheduled_days(timesheets), "scheduled-days")
     train_days = days.where(F.col("work_date") < F.lit(MARCH))
-    prior = train_days.agg(F.avg("label")).first()[0] or 0.0
-    history = absence_history(days, MARCH)
+    history = reliable_checkpoint(absence_history(days, MARCH))
+    prior = history.agg(F.sum("n_absent") / F.sum("n_days")).first()[0] or 0.0
     roster = roster_before(employees, MARCH)
     cols = ["log_days", "rate_logit", "mon_fri_logit", "night_share", "fte_value", "is_manager"]
     train = _rows_with_features(train_days, history, roster, prior, leave_one_out=True)
-    model = _logistic(cols, ["weekday"]).fit(train)
+    model = _logistic(cols, ["weekday"]).fit(stored(train.select("label", "weekday", *cols), "absence-training"))
     march = days.where((F.col("work_date") >= F.lit(MARCH)) & (F.col("work_date") < F.lit(APRIL)))
     scored = model.transform(_rows_with_features(march, history, roster, prior, leave_one_out=False))
     return scored.select("employee_id", "work_date", _probability(scored).alias("p_absent"))
