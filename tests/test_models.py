@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -26,9 +27,10 @@ def test_absence_risk_ranks_and_is_calibrated(spark, data_root):
     assert abs(mean_p - rate) <= 0.25 * rate
 
 
-def test_absence_risk_reads_the_lines_once(spark, data_root):
+@pytest.mark.parametrize("job", ["absence", "attrition"])
+def test_fitting_reads_the_lines_once(spark, data_root, job):
     """Fitting makes many passes; none of them may go back to the lines."""
-    folder = os.path.join(data_root, "sf0.001")
+    folder = os.path.join(data_root, "sf0.01")
     read = spark.sparkContext.accumulator(0)
 
     def counted(batches):
@@ -36,8 +38,10 @@ def test_absence_risk_reads_the_lines_once(spark, data_root):
             read.add(batch.num_rows)
             yield batch
 
-    lines = timesheet_extract(spark, folder)
-    models.build_absence_risk_model(lines.mapInArrow(counted, lines.schema), employee_extract(spark, folder)).count()
+    lines, staff = timesheet_extract(spark, folder), employee_extract(spark, folder)
+    watched = lines.mapInArrow(counted, lines.schema)
+    scored = models.build_absence_risk_model(watched, staff) if job == "absence" else models.build_attrition_risk_model(staff, watched)
+    scored.count()
     assert read.value == lines.count()
 
 

@@ -195,6 +195,7 @@ def build_attrition_risk_model(employees: DataFrame, timesheets: DataFrame) -> D
 
     Features: the first roster row (pay, FTE, tenure, age, role class) and
     January timesheet behaviour (absence rate, worked hours, days worked).
+    Fitting reads its rows many times, so they are stored first, one per employee.
     """
     people = attrition_population(employees)
     jan = dated_lines(timesheets).where(
@@ -224,6 +225,7 @@ def build_attrition_risk_model(employees: DataFrame, timesheets: DataFrame) -> D
     )
     cols = ["fte_value", "log_salary", "tenure_years", "age_years", "is_manager", "jan_worked_days",
             "jan_absent_days", "jan_leave_days", "jan_hours"]
+    data = stored(data, "attrition-rows")
     train = data.where(F.col("last_digit").isin(*"0123456"))
     scored_rows = data.where(F.col("last_digit").isin(*"789"))
     model = _logistic(cols, []).fit(train)
