@@ -47,3 +47,12 @@ def test_blocks_of_texts_change_nothing(spark, ranks, monkeypatch):
     whole = digests()
     monkeypatch.setattr(byte_pairs, "BLOCK_CHARACTERS", 500)
     assert digests() == whole
+
+
+def test_long_runs_without_a_break(spark, ranks):
+    library = tiktoken.Encoding("own", pat_str=byte_pairs.PIECES, mergeable_ranks=ranks, special_tokens={})
+    # Made-up runs of letters, longer than any word.
+    runs = ["ab" * 40_000, "".join(chr(97 + at * at % 26) for at in range(60_000)), "aaaa" * 9 + "b"]
+    docs = spark.createDataFrame(list(enumerate(runs)), "doc_id long, text string")
+    found = {row.doc_id: row.tokens for row in byte_pairs.encode(docs, ranks).collect()}
+    assert found == {at: library.encode_ordinary(text) for at, text in enumerate(runs)}

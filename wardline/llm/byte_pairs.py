@@ -1,32 +1,26 @@
 """Byte-level BPE: texts to token ids and back.
 
 A text is split into pieces (words with their leading space, numbers, runs of
-signs or white space), and each piece is merged on its own.  Most pieces repeat,
-so a task collects the distinct pieces of a few thousand texts, Spark merges
-each of them once, and the ids are put back in the order of the texts.  All
-three steps run in the same task: nothing is shuffled, and no dictionary has to
-hold the words of the whole corpus.
-
-Merging is a fold over a piece's possible merges in the order of their ranks.  A
-merge makes a token out of two others, and every token's two halves are known,
-so a merge can only open the way to merges of higher rank and one pass is
-enough.  Bytes stand as the characters U+0000 to U+00FF, which lets any byte
-string be the key of a map.
+signs or white space), and each piece is merged on its own: as long as two
+neighbouring parts make a token, the pair of the lowest rank is joined, the
+leftmost first.  Most pieces repeat, so a task remembers the ids of those it has
+met.  Every text is encoded where it is read: nothing is shuffled, and no
+dictionary has to hold the words of the whole corpus.
 """
 
 from __future__ import annotations
 
 import base64
 import json
+import math
 import os
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import regex
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,13 +29,12 @@ from wardline.llm.tables import documents
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Where a text may be cut: contractions, words, numbers, signs and white space.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: A map is searched entry by entry, so the ranks are dealt over this many small maps.
-RANK_MAPS = 1 << 14
-#: Marks around the parts of a piece; no byte stands as one of them.
-OPEN, CLOSE = "\u0100", "\u0101"
-SEAM = CLOSE + OPEN
-#: Characters of text whose distinct pieces are merged together, unless one text is longer.
-BLOCK_CHARACTERS = 3 << 22
+#: Pieces whose ids a task remembers at a time, and the characters of the longest of them.
+REMEMBERED_PIECES, REMEMBERED_LENGTH = 1 << 18, 64
+#: Bytes of the longest piece whose merges are found by going over all its pairs.
+SCANNED_LENGTH = 256
+#: Characters of text whose ids are handed on together, unless one text is longer.
+BLOCK_CHARACTERS = 1 << 22
 
 
 def default_ranks() -> str:
@@ -55,107 +48,91 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, file)}
 
 
+def _long_parts(piece: bytes, ranks: dict[bytes, int], below: float) -> list[bytes]:
+    """The same for a long unbroken run: its merges wait in a heap, so that none is looked for twice."""
+    size = len(piece)
+    ends, before = [*range(1, size + 1)], [*range(-1, size - 1)]
+    merges = [(rank, at, at + 2) for at in range(size - 1) if (rank := ranks.get(piece[at : at + 2], below)) < below]
+    heapify(merges)
+    while merges:
+        _, start, end = heappop(merges)
+        middle = ends[start]
+        if not middle or middle == size or ends[middle] != end:
+            continue  # one of the two parts has been merged otherwise
+        ends[start], ends[middle] = end, 0
+        if end < size:
+            before[end] = start
+            if (rank := ranks.get(piece[start : ends[end]], below)) < below:
+                heappush(merges, (rank, start, ends[end]))
+        if start and (rank := ranks.get(piece[before[start] : end], below)) < below:
+            heappush(merges, (rank, before[start], end))
+    return [piece[start:end] for start, end in enumerate(ends) if end]
+
+
+def merged_parts(piece: bytes, ranks: dict[bytes, int], below: float = math.inf) -> list[bytes]:
+    """The tokens that merging leaves of ``piece``, by all merges or only those of a rank ``below`` a limit."""
+    if len(piece) > SCANNED_LENGTH:
+        return _long_parts(piece, ranks, below)
+    rank, cuts = ranks.get, [*range(len(piece) + 1)]
+    pairs = [rank(piece[at : at + 2], math.inf) for at in range(len(piece) - 1)]
+    while pairs and (least := min(pairs)) < below:
+        at = pairs.index(least)
+        del pairs[at], cuts[at + 1]
+        if at:
+            pairs[at - 1] = rank(piece[cuts[at - 1] : cuts[at + 1]], math.inf)
+        if at < len(pairs):
+            pairs[at] = rank(piece[cuts[at] : cuts[at + 2]], math.inf)
+    return [piece[start:end] for start, end in pairwise(cuts)]
+
+
 def halves(piece: bytes, ranks: dict[bytes, int]) -> tuple[bytes, bytes]:
     """The two tokens whose merge makes ``piece``: what all merges of lower rank leave of it."""
-    parts = [piece[at : at + 1] for at in range(len(piece))]
-    while len(parts) > 2:
-        pairs = [ranks.get(left + right, len(ranks)) for left, right in pairwise(parts)]
-        at = pairs.index(min(pairs))
-        parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        if pairs[at] >= ranks[piece]:
-            raise ValueError(f"no merges lead to the token {piece!r}")
+    parts = merged_parts(piece, ranks, ranks[piece])
+    if len(parts) != 2:
+        raise ValueError(f"no merges lead to the token {piece!r}")
     return parts[0], parts[1]
 
 
-def merge_maps(ranks: dict[bytes, int]) -> Column:
-    """Each byte string's rank and merge as a literal: small maps, chosen by the checksum of their keys."""
-    maps: list[dict[str, dict]] = [{} for _ in range(RANK_MAPS)]
-    for piece, rank in ranks.items():
-        text = piece.decode("latin-1")
-        parts = [half.decode("latin-1") for half in halves(piece, ranks)] if len(piece) > 1 else []
-        merge = {"rank": rank, "apart": OPEN + SEAM.join(parts) + CLOSE, "whole": OPEN + text + CLOSE}
-        maps[xxhash.xxh64_intdigest(text, 42) % RANK_MAPS][text] = merge
-    # The optimizer reads the text once and keeps the maps as a literal.
-    return F.from_json(F.lit(json.dumps(maps)), "array<map<string,struct<rank:int,apart:string,whole:string>>>")
+class PieceIds(dict):
+    """The ids of pieces of text as little-endian 32-bit numbers, merged when first asked for."""
 
+    def __init__(self, ranks: dict[bytes, int]):
+        super().__init__()
+        self.ranks = ranks
 
-def merged_ids(pieces: Column, ranks: dict[bytes, int]) -> Column:
-    """The token ids of every piece of text in an array, as an array of arrays.
+    def __missing__(self, piece: str) -> bytes:
+        ids = b"".join(self.ranks[part].to_bytes(4, "little") for part in merged_parts(piece.encode(), self.ranks))
+        if len(piece) <= REMEMBERED_LENGTH:
+            if len(self) >= REMEMBERED_PIECES:
+                self.clear()
+            self[piece] = ids
+        return ids
 
-    The state of the fold is the piece with marks around its parts; each merge
-    removes the marks between its two halves wherever they stand side by side.
-    """
-    longest = max(map(len, ranks))
-
-    def ids(maps: Column) -> Column:
-        def entry(part: Column) -> Column:
-            return F.get(maps, F.xxhash64(part).bitwiseAND(F.lit(RANK_MAPS - 1)).cast("int"))[part]
-
-        def merges_in(text: Column) -> Column:
-            """The merges of all stretches that are tokens."""
-            windows = F.transform(F.sequence(F.lit(1), F.length(text) - 1), lambda at: F.substring(text, at, F.lit(longest)))
-            stretches = F.flatten(F.transform(windows, lambda window: F.transform(
-                F.sequence(F.lit(2), F.length(window)), lambda size: F.substring(window, F.lit(1), size))))
-            # Only in long pieces is it worth while to look for repeats first.
-            return F.transform(F.when(F.length(text) <= longest, stretches).otherwise(F.array_distinct(stretches)), entry)
-
-        def merged(text: Column) -> Column:
-            merges = F.sort_array(F.filter(merges_in(text), lambda merge: merge.isNotNull()))
-            apart = F.concat(F.lit(OPEN), F.array_join(F.split(text, ""), SEAM), F.lit(CLOSE))
-            joined = F.aggregate(merges, apart, lambda state, merge: F.replace(state, merge["apart"], merge["whole"]))
-            parts = F.split(F.translate(F.replace(joined, F.lit(SEAM), F.lit(CLOSE)), OPEN, ""), CLOSE)
-            whole = entry(text)["rank"]
-            return F.when(whole.isNotNull(), F.array(whole)).otherwise(
-                F.transform(F.filter(parts, lambda part: part != ""), lambda part: entry(part)["rank"]))
-
-        texts = F.transform(pieces, lambda piece: F.decode(F.encode(piece, "UTF-8"), "ISO-8859-1"))
-        return F.transform(texts, merged)
-
-    return F.get(F.transform(F.array(merge_maps(ranks)), ids), F.lit(0))
-
-
-def _piece_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of texts: the distinct pieces, and each text as numbers of pieces."""
-    find = regex.compile(PIECES).findall
-
-    def block() -> pa.RecordBatch:
-        columns = [pa.array([doc_ids], pa.list_(pa.int64())), pa.array([sizes], pa.list_(pa.int32())),
-                   pa.array([b"".join(numbers)], pa.binary()), pa.array([list(known)], pa.list_(pa.string()))]
-        return pa.record_batch(columns, ["doc_ids", "sizes", "numbers", "pieces"])
-
-    doc_ids, sizes, numbers, known, length = [], [], [], defaultdict(), 0
-    known.default_factory = known.__len__
-    for batch in batches:
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            text = (text.as_py() or b"").decode("utf-8", "replace")
-            pieces = find(text)
-            doc_ids.append(doc_id)
-            sizes.append(len(pieces))
-            numbers.append(np.fromiter(map(known.__getitem__, pieces), np.int32, len(pieces)).tobytes())
-            length += len(text)
-            if length >= BLOCK_CHARACTERS:
-                yield block()
-                doc_ids, sizes, numbers, length = [], [], [], 0
-                known.clear()
-    if doc_ids:
-        yield block()
-
-
-def _texts_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The ids of every text, from the ids of its block's pieces."""
-    for batch in batches:
-        for doc_ids, sizes, numbers, merged in zip(*batch.columns):
-            each = np.frombuffer(numbers.as_py(), np.int32)
-            starts = merged.values.offsets.to_numpy()
-            ids = merged.values.values.to_numpy()
-            counts = np.diff(starts)[each]
-            ends = np.concatenate([[0], np.cumsum(counts)])
-            # Where a piece's ids stand, less where they go, plus where they go.
-            tokens = ids[np.repeat(starts[each] - ends[:-1], counts) + np.arange(ends[-1])]
-            cuts = ends[np.concatenate([[0], np.cumsum(sizes.values.to_numpy())])]
-            packed = [tokens[start:end].astype("<u4").tobytes() for start, end in pairwise(cuts.tolist())]
-            arrays = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(tokens, pa.int32()))
-            yield pa.record_batch([doc_ids.values, arrays, pa.array(packed, pa.binary())], ["doc_id", "tokens", "ids"])
+
+def _encoder(ranks: dict[bytes, int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        find, ids_of = regex.compile(PIECES).findall, PieceIds(ranks).__getitem__
+
+        def block() -> pa.RecordBatch:
+            ends = np.cumsum([0, *(len(ids) // 4 for ids in packed)], dtype=np.int32)
+            tokens = np.frombuffer(b"".join(packed), "<u4").astype(np.int32)
+            arrays = [pa.array(doc_ids, pa.int64()), pa.ListArray.from_arrays(ends, tokens), pa.array(packed, pa.binary())]
+            return pa.record_batch(arrays, ["doc_id", "tokens", "ids"])
+
+        doc_ids, packed, length = [], [], 0
+        for batch in batches:
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                text = (text.as_py() or b"").decode("utf-8", "replace")
+                doc_ids.append(doc_id)
+                packed.append(b"".join(map(ids_of, find(text))))
+                length += len(text)
+                if length >= BLOCK_CHARACTERS:
+                    yield block()
+                    doc_ids, packed, length = [], [], 0
+        if doc_ids:
+            yield block()
+
+    return encoded
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -163,14 +140,14 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
 
     ``tokens`` is an array of numbers, ``ids`` the same as little-endian unsigned
     32-bit numbers.  Null and empty texts have no tokens; repeated rows and null
-    ids stay as they are; other columns of ``docs`` play no part.  One unbroken
-    run of 50,000 letters takes half a minute, since its merges are looked for
-    at every place.
+    ids stay as they are; other columns of ``docs`` play no part.  A vocabulary
+    with a token that no merges lead to is refused.
     """
+    for piece in ranks:
+        if len(piece) > 1:
+            halves(piece, ranks)
     narrow = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    blocks = narrow.mapInArrow(_piece_blocks, "doc_ids array<long>, sizes array<int>, numbers binary, pieces array<string>")
-    merged = blocks.select("doc_ids", "sizes", "numbers", merged_ids(F.col("pieces"), ranks).alias("merged"))
-    return merged.mapInArrow(_texts_of_blocks, "doc_id long, tokens array<int>, ids binary")
+    return narrow.mapInArrow(_encoder(ranks), "doc_id long, tokens array<int>, ids binary")
 
 
 def decoded(tokens: Column, ranks: dict[bytes, int]) -> Column:
