@@ -51,6 +51,17 @@ def test_alerts_are_sent_once(spark, scratch):
     assert sorted(map(tuple, jobs.absence_alerts_view(spark, *folders[1:3]).collect())) == sorted(map(tuple, found))
 
 
+def test_a_batch_adds_its_absences_and_rewrites_none(spark, scratch):
+    folders = [f"{scratch}/{name}" for name in ("landing", "state", "alerts", "progress")]
+    stored = []
+    for number, lines in ((1, _absent("1", "2", "3")), (2, _absent("4")), (3, _absent("5", day="2024-02-02"))):
+        _land(spark, folders[0], number, lines)
+        jobs.stream_absence_alerts(spark, *folders)
+        stored.append(set(spark.read.parquet(folders[1]).inputFiles()))
+    assert stored[0] < stored[1] < stored[2]
+    assert spark.read.parquet(folders[1]).count() == 5
+
+
 def _same(spark, fact_dir, roster, rows):
     expected = build_star(roster, spark.createDataFrame(rows, TIMESHEET_EXTRACT))["fact_timesheet"]
     assert sorted(map(str, late_refresh.read_fact(spark, fact_dir).collect())) == sorted(map(str, expected.collect()))
