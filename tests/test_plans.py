@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from wardline.plans import approx, facts, quality, roster_reports, time_patterns, timesheet_reports
+from wardline.sources.extracts import timesheet_extract
 
 JOBS = [
     facts.timesheet_daily, facts.fact_timesheet, facts.fact_employee, facts.team_line_count,
@@ -41,3 +42,10 @@ def test_fact_lines_join_their_day_without_broadcast(spark, small_folder):
     assert "BroadcastHashJoin [line_employee" not in plan
     # Day measures are a map-side-combined aggregate, not a window over the lines.
     assert "windowspecdefinition(employee_id" not in plan
+
+
+def test_day_measures_are_added_up_in_place(spark, small_folder):
+    """Only aggregates of a fixed size are; one that also collects lists sorts all lines instead."""
+    plan = _plan(facts.day_measures(timesheet_extract(spark, small_folder)))
+    sums = [line for line in plan.splitlines() if "sum(" in line and "Aggregate(" in line]
+    assert sums and all(" HashAggregate(" in line or "- HashAggregate(" in line for line in sums)

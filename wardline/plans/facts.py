@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from wardline import config
 from wardline.functions import (
     clock_text,
+    is_code,
     is_weekend,
     parse_decimal,
     role_class,
@@ -135,17 +136,26 @@ def day_measures(timesheets: DataFrame) -> DataFrame:
     A single conditional aggregate, combined map-side before its shuffle,
     so a hot employee-day collapses to one row per task.  absent_centers
     lists the cost centres where the employee has an ABSENT line that day
-    (a handful at most), for the teammate count.
+    (a handful at most), for the teammate count.  Few lines are absences, so
+    the lists are made from those alone: the measures of all lines then have a
+    fixed size and are added up in place, without sorting.
     """
     t = typed_lines(timesheets)
     measures = measure_columns(
         F.col("is_wrk"), F.col("is_absent"), F.col("is_break"), F.col("is_charge"), F.col("is_on_call"),
         lambda e: e,
     )
-    daily = t.groupBy("employee_id", "work_date").agg(
-        *measures, F.collect_set(F.when(F.col("is_absent"), F.col("cost_center"))).alias("absent_centers")
-    )
-    return daily.withColumn("shift_name", shift_label("punch_in_time"))
+    daily = t.groupBy("employee_id", "work_date").agg(*measures)
+    centers = team_absences(timesheets).groupBy("employee_id", "work_date").agg(
+        F.collect_set("cost_center").alias("absent_centers"))
+    return daily.join(centers, ["employee_id", "work_date"], "left").withColumn("shift_name", shift_label("punch_in_time"))
+
+
+def team_absences(timesheets: DataFrame) -> DataFrame:
+    """ABSENT lines with both a cost centre and a date; the pay-code filter is pushed to the scan."""
+    return typed_lines(timesheets).where(
+        F.col("is_absent") & F.col("cost_center").isNotNull() & F.col("work_date").isNotNull()
+    ).select("cost_center", "work_date", "employee_id")
 
 
 def absent_team_counts(timesheets: DataFrame) -> DataFrame:
@@ -155,10 +165,8 @@ def absent_team_counts(timesheets: DataFrame) -> DataFrame:
     the scan; the distinct step combines map-side and shuffles on (cost
     centre, date, employee), so the hot float-pool cost centre is spread out.
     """
-    typed = typed_lines(timesheets)
     return (
-        typed.where(F.col("is_absent") & F.col("cost_center").isNotNull() & F.col("work_date").isNotNull())
-        .select("cost_center", "work_date", "employee_id")
+        team_absences(timesheets)
         .distinct()
         .groupBy("cost_center", "work_date")
         .agg(F.count(F.lit(1)).alias("absent_employees"))
@@ -186,7 +194,7 @@ def fact_from_days(timesheets: DataFrame, daily: DataFrame, team: DataFrame, fac
     )
     known_days = daily.join(people, "employee_id", "inner").withColumnRenamed("work_date", "day")
     lines = typed_lines(timesheets).select(
-        F.col("employee_id").alias("line_employee"), "work_date", "cost_center", "paycode", "is_absent"
+        F.col("employee_id").alias("line_employee"), "work_date", "cost_center", "paycode"
     )
     # Both sides grow with the data: a sort-merge join, whose hot partitions
     # adaptive execution splits, never a broadcast of either side.
@@ -208,7 +216,7 @@ def fact_from_days(timesheets: DataFrame, daily: DataFrame, team: DataFrame, fac
         "punch_in_time",
         "punch_out_time",
         F.col("time_period_id").cast("int"),
-        (~F.col("is_absent")).alias("attendance"),
+        (~is_code("paycode", config.ABSENT)).alias("attendance"),
         F.col("paycode").alias("work_code"),
         "has_taken_break",
         "break_hour",
