@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline import config
@@ -174,22 +174,15 @@ def build_check_foreign_keys(star: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).select("constraint_name", "key_value", "child_rows")
 
 
-def copy_groups(timesheets: DataFrame) -> DataFrame:
-    """Groups of lines equal in all seven content columns (NULL equal to NULL).
+def build_duplicate_timesheet_lines(timesheets: DataFrame) -> DataFrame:
+    """Groups of at least two lines equal in all seven content columns (NULL equal to NULL).
 
-    Grouping keys compare NULLs as equal, so a plain aggregate does it.
+    Few lines have copies.  Lines are brought together by content once, and those that
+    stand alone are left out before files are counted.
     """
-    return timesheets.groupBy(*TIMESHEET_COLUMNS).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.count_distinct("filename").alias("files"),
-        F.min("received_at").alias("first_received"),
-        F.min(F.struct("received_at", "filename")).alias("first"),
-    )
-
-
-def build_duplicate_timesheet_lines(timesheets: DataFrame) -> DataFrame:
-    groups = copy_groups(timesheets).where(F.col("copies") >= 2)
-    return groups.select(*TIMESHEET_COLUMNS, "copies", "files", "first_received")
+    copies = F.count(F.lit(1)).over(Window.partitionBy(*TIMESHEET_COLUMNS))
+    groups = timesheets.withColumn("copies", copies).where(F.col("copies") >= 2).groupBy(*TIMESHEET_COLUMNS, "copies")
+    return groups.agg(F.count_distinct("filename").alias("files"), F.min("received_at").alias("first_received"))
 
 
 def build_deduplicated_timesheet_lines(timesheets: DataFrame) -> DataFrame:
