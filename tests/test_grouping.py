@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from wardline.plans.quality import build_duplicate_timesheet_lines
+from wardline.plans.quality import build_deduplicated_timesheet_lines, build_duplicate_timesheet_lines
 
 LINES = """employee_id string, cost_center string, punch_in_time string, punch_out_time string, punch_apply_date string,
 hours_worked string, paycode string, filename string, received_at timestamp_ntz"""
@@ -27,3 +27,11 @@ def test_lines_with_copies_are_shuffled_once(spark):
     rows = {(r.employee_id, r.copies, r.files, str(r.first_received)[:10]) for r in found.collect()}
     assert rows == {("e1", 3, 2, "2024-02-06"), ("e2", 2, 1, "2024-02-01")}
     assert plan(build_duplicate_timesheet_lines(timesheets(spark))).count("Exchange") == 1
+
+
+def test_lines_are_not_grouped_before_copies_meet(spark):
+    found = build_deduplicated_timesheet_lines(timesheets(spark))
+    rows = {(r.employee_id, r.copies, r.filename, str(r.received_at)[:10]) for r in found.collect()}
+    assert rows == {("e1", 3, "a", "2024-02-06"), ("e2", 2, "b", "2024-02-01"), ("e3", 1, "a", "2024-02-09")}
+    below = plan(build_deduplicated_timesheet_lines(timesheets(spark))).rpartition("Exchange")[2]
+    assert "Aggregate" not in below

@@ -14,6 +14,7 @@ from wardline.functions import (
     parse_punch,
     time_of_day,
 )
+from wardline.schemas import TIMESHEET_COLUMNS
 
 
 def typed_lines(timesheets: DataFrame) -> DataFrame:
@@ -55,6 +56,15 @@ def dated_lines(timesheets: DataFrame) -> DataFrame:
     return typed_lines(timesheets).where(F.col("work_date").isNotNull())
 
 
+def by_content(timesheets: DataFrame) -> DataFrame:
+    """Lines with all copies of a line in one task, to be grouped there without another shuffle.
+
+    Nearly every line differs from all others, so grouping them before the shuffle
+    would save nothing and hold each task's whole input in memory.
+    """
+    return timesheets.repartition(*TIMESHEET_COLUMNS)
+
+
 def sum_when(cond, value="hours"):
     """Sum of ``value`` over rows where ``cond`` holds; NULL when none read."""
     return F.sum(F.when(cond, F.col(value)))

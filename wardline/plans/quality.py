@@ -19,6 +19,7 @@ from wardline.functions import (
     parse_punch,
     parse_us_date,
 )
+from wardline.operators.lines import by_content
 from wardline.plans.facts import build_star
 from wardline.schemas import EMPLOYEE_COLUMNS, TIMESHEET_COLUMNS
 from wardline.session import scratch_path
@@ -186,7 +187,7 @@ def build_duplicate_timesheet_lines(timesheets: DataFrame) -> DataFrame:
 
 
 def build_deduplicated_timesheet_lines(timesheets: DataFrame) -> DataFrame:
-    groups = timesheets.groupBy(*TIMESHEET_COLUMNS).agg(
+    groups = by_content(timesheets).groupBy(*TIMESHEET_COLUMNS).agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("received_at", "filename")).alias("first")
     )
     return groups.select(
