@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from wardline.plans.payroll import build_payroll_adjustments_after_close
 from wardline.plans.quality import build_deduplicated_timesheet_lines, build_duplicate_timesheet_lines
 
 LINES = """employee_id string, cost_center string, punch_in_time string, punch_out_time string, punch_apply_date string,
@@ -35,3 +36,10 @@ def test_lines_are_not_grouped_before_copies_meet(spark):
     assert rows == {("e1", 3, "a", "2024-02-06"), ("e2", 2, "b", "2024-02-01"), ("e3", 1, "a", "2024-02-09")}
     below = plan(build_deduplicated_timesheet_lines(timesheets(spark))).rpartition("Exchange")[2]
     assert "Aggregate" not in below
+
+
+def test_late_hours_are_not_grouped_before_copies_meet(spark):
+    late = build_payroll_adjustments_after_close(timesheets(spark))
+    assert {(r.employee_id, r.late_hours, r.late_lines) for r in late.collect()} == {("e1", 8.0, 1), ("e3", 4.0, 1)}
+    below = plan(build_payroll_adjustments_after_close(timesheets(spark))).rpartition("Exchange")[2]
+    assert "Aggregate" not in below

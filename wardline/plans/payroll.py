@@ -10,8 +10,8 @@ from wardline.functions import blank_to_null, canonical_department_id, month_sta
 from wardline.operators.as_of import in_force
 from wardline.operators.lines import dated_lines, sum_when_or_zero, typed_lines
 from wardline.operators.roster import current_roster
+from wardline.plans.quality import build_deduplicated_timesheet_lines
 from wardline.plans.sql_fragments import LINES_CTE, ROSTER_CTE, dec, dept
-from wardline.schemas import TIMESHEET_COLUMNS
 from wardline.sources.extracts import employee_extract, timesheet_extract
 
 #: Day of the following month on which a month is closed for payroll.
@@ -87,11 +87,12 @@ def build_payroll_adjustments_after_close(timesheets: DataFrame, close_day: int
     A month closes as ``close_day`` of the next month begins; what arrives at
     that very moment is late.
     """
-    first = timesheets.groupBy(*TIMESHEET_COLUMNS).agg(F.min("received_at").alias("received_at"))
-    lines = dated_lines(first).withColumn("month", month_start("work_date"))
+    lines = dated_lines(build_deduplicated_timesheet_lines(timesheets)).select(
+        "employee_id", "paycode", "hours", "received_at", month_start("work_date").alias("month"))
     closes = F.date_add(F.add_months("month", 1), close_day - 1).cast("timestamp_ntz")
     late = F.col("received_at") >= closes
-    return lines.groupBy("employee_id", "month", "paycode").agg(
+    # Dealt out by employee, so that a task holds the totals of few employees, not of all.
+    return lines.hint("rebalance", "employee_id").groupBy("employee_id", "month", "paycode").agg(
         sum_when_or_zero(~late).alias("closed_hours"), sum_when_or_zero(late).alias("late_hours"),
         F.count_if(late).alias("late_lines")).where("late_lines > 0")
 
