@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from wardline.plans.payroll import build_payroll_adjustments_after_close
 from wardline.plans.quality import build_deduplicated_timesheet_lines, build_duplicate_timesheet_lines
+from wardline.plans.timesheet_reports import build_orphan_timesheet_lines
 
 LINES = """employee_id string, cost_center string, punch_in_time string, punch_out_time string, punch_apply_date string,
 hours_worked string, paycode string, filename string, received_at timestamp_ntz"""
@@ -43,3 +44,10 @@ def test_late_hours_are_not_grouped_before_copies_meet(spark):
     assert {(r.employee_id, r.late_hours, r.late_lines) for r in late.collect()} == {("e1", 8.0, 1), ("e3", 4.0, 1)}
     below = plan(build_payroll_adjustments_after_close(timesheets(spark))).rpartition("Exchange")[2]
     assert "Aggregate" not in below
+
+
+def test_lines_are_dealt_out_by_employee_before_orphans_are_counted(spark):
+    known = spark.createDataFrame([("e1",), ("e3",)], "employee_id string")
+    orphans = build_orphan_timesheet_lines(timesheets(spark), known)
+    assert [(r.employee_id, r.line_count, r.hours_total) for r in orphans.collect()] == [("e2", 2, 8.0)]
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan(build_orphan_timesheet_lines(timesheets(spark), known))

@@ -266,7 +266,8 @@ def build_load_control_totals(timesheets: DataFrame) -> DataFrame:
 
 
 def build_orphan_timesheet_lines(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
-    lines = typed_lines(timesheets)
+    # Dealt out by employee first, so that a task holds the totals of few employees, not of all.
+    lines = typed_lines(timesheets).select("employee_id", "hours", "work_date").hint("rebalance", "employee_id")
     per_id = lines.groupBy("employee_id").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.sum("hours").alias("hours_total"),
