@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from wardline.operators.roster import current_roster
 from wardline.plans.payroll import build_payroll_adjustments_after_close
 from wardline.plans.quality import build_deduplicated_timesheet_lines, build_duplicate_timesheet_lines
 from wardline.plans.timesheet_reports import build_orphan_timesheet_lines
+from wardline.schemas import EMPLOYEE_COLUMNS
 
 LINES = """employee_id string, cost_center string, punch_in_time string, punch_out_time string, punch_apply_date string,
 hours_worked string, paycode string, filename string, received_at timestamp_ntz"""
@@ -51,3 +53,12 @@ def test_lines_are_dealt_out_by_employee_before_orphans_are_counted(spark):
     orphans = build_orphan_timesheet_lines(timesheets(spark), known)
     assert [(r.employee_id, r.line_count, r.hours_total) for r in orphans.collect()] == [("e2", 2, 8.0)]
     assert "REBALANCE_PARTITIONS_BY_COL" in plan(build_orphan_timesheet_lines(timesheets(spark), known))
+
+
+def test_snapshot_rows_are_not_grouped_before_they_meet(spark):
+    others = [f"'x' as {name}" for name in EMPLOYEE_COLUMNS if name not in ("employee_id", "salary")]
+    rows = spark.createDataFrame([("e1", "10", "a", "2024-01-01"), ("e1", "20", "b", "2024-02-01"), ("e2", "5", "a", "2024-01-01")],
+                                 "employee_id string, salary string, filename string, at string")
+    snapshots = rows.selectExpr("*", *others, "cast(at as timestamp_ntz) as received_at")
+    assert {(r.employee_id, r.salary) for r in current_roster(snapshots).collect()} == {("e1", "20"), ("e2", "5")}
+    assert "Aggregate" not in plan(current_roster(snapshots)).rpartition("Exchange")[2]
