@@ -102,6 +102,25 @@ def test_overlapping_pairs_match_brute_force(spark):
     assert len(want) > 50
 
 
+def test_only_overlapping_intervals_are_compared(spark):
+    """Repeats, touching ends and rows without a key make no pair."""
+    from wardline.operators.intervals import meeting_intervals, overlapping_pairs
+
+    day = dt.datetime(2024, 1, 1)
+    at = [day + dt.timedelta(hours=h) for h in range(48)]
+    alone = [("a", at[1], at[3]), ("a", at[1], at[3]), ("a", at[3], at[4]), ("b", at[1], at[9])]
+    night = [("c", at[20], at[30]), ("c", at[20], at[30]), ("c", at[26], at[32])]
+    no_key = [(None, at[1], at[3]), (None, at[2], at[4])]
+    df = spark.createDataFrame(alone + night + no_key, "k string, s timestamp_ntz, e timestamp_ntz")
+    met = {tuple(r) for r in meeting_intervals(df.where("k IS NOT NULL")).select("k", "s", "e").collect()}
+    assert met == {("c", at[20], at[30]), ("c", at[26], at[32])}
+    pairs = [tuple(r) for r in overlapping_pairs(df, "k", "s", "e").collect()]
+    assert pairs == [("c", at[20], at[30], at[26], at[32])]
+    # Starts and spans share one shuffle of all intervals; the two others hold only what overlaps.
+    plan = overlapping_pairs(df, "k", "s", "e")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(k") == 4
+
+
 def test_weekly_hour_masks_match_hour_by_hour(spark):
     from wardline.operators.intervals import hours_of_masks, weekly_hour_masks
 

overlapping_work_punches: compare only intervals that overlap another

Symptom: The report shuffled every worked interval several times to find a handful of overlapping pairs, and read the timesheet lines twice.
Evidence: On 10.5 million lines it wrote 887 MB and read 988 MB of shuffle data for 2,640 pairs; all intervals were shuffled to drop repeats, to count ranks and to join them.
Fix: Intervals are shuffled once by employee and day. Repeats and intervals that overlap no other are dropped there, so only the few that remain are ranked and joined.
Effect: at 1 GB of input CPU 1720 -> 605 s, shuffle 10.51 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 0.68 GB, longest task 30 -> 17 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 9445 -> 2961 s, shuffle 63.79 -> 8.34 GB, spill 7.19 -> 0.00 GB, read 8.20 -> 4.10 GB, longest task 37 -> 23 s, peak JVM execution memory of a task 973 -> 269 MB; with hot keys, at 1 GB of input CPU 1865 -> 1001 s, shuffle 10.63 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 0.68 GB, longest task 38 -> 21 s, peak JVM execution memory of a task 537 -> 772 MB.

@@ -24,13 +24,31 @@ def day_buckets(start, end):
     return F.sequence(start.cast("date"), F.greatest(start.cast("date"), last))
 
 
+def meeting_intervals(intervals: DataFrame) -> DataFrame:
+    """The intervals (k, s, e) that overlap another one of their key, per calendar day they touch.
+
+    Adds the day as ``bucket``.  Rows are shuffled once, by key and day, and sorted
+    there by (s, e): an interval overlaps an earlier one if any earlier one ends
+    after its start, and a later one if the next one starts before its end.
+    Repeats of an interval stand next to each other and count once.
+    """
+    touched = intervals.select("k", "s", "e", F.explode(day_buckets(F.col("s"), F.col("e"))).alias("bucket"))
+    day = Window.partitionBy("k", "bucket").orderBy("s", "e")
+    repeated = F.lag("s").over(day).eqNullSafe(F.col("s")) & F.lag("e").over(day).eqNullSafe(F.col("e"))
+    once = touched.withColumn("repeated", repeated).where(~F.col("repeated"))
+    earlier_end = F.max("e").over(day.rowsBetween(Window.unboundedPreceding, -1))
+    seen = once.select("k", "bucket", "s", "e", earlier_end.alias("earlier_end"), F.lead("s").over(day).alias("next_start"))
+    return seen.where((F.col("earlier_end") > F.col("s")) | (F.col("next_start") < F.col("e"))).select("k", "bucket", "s", "e")
+
+
 def overlapping_pairs(intervals: DataFrame, key: str, start: str, end: str) -> DataFrame:
     """Pairs of distinct intervals of the same ``key`` that overlap in time.
 
     An output-sensitive range join; no candidate pair is formed that does
-    not overlap.  Every interval is a *start* in the day bucket it starts on,
-    and a *span* in every day bucket it touches.  Within one bucket, sort
-    the starts by (start, end): the partners of a span interval a are
+    not overlap.  Few intervals overlap any other, so those that stand alone are
+    left out first.  Every other interval is a *start* in the day bucket it
+    starts on, and a *span* in every day bucket it touches.  Within one bucket,
+    sort the starts by (start, end): the partners of a span interval a are
     exactly the starts b with (b.start, b.end) after (a.start, a.end) and
     b.start before a.end, a contiguous run of that order.  Two running
     counts over the bucket give the run's first and last rank; the span
@@ -40,15 +58,13 @@ def overlapping_pairs(intervals: DataFrame, key: str, start: str, end: str) -> D
     intervals of one day.
 
     Returns key, first_in, first_out, second_in, second_out, with first the
-    smaller (start, end).  ``intervals`` must hold each interval once.
+    smaller (start, end).  Repeated intervals count once.
     """
     iv = intervals.select(F.col(key).alias("k"), F.col(start).alias("s"), F.col(end).alias("e"))
-    starts = iv.select("k", "s", "e", F.col("s").cast("date").alias("bucket"))
-    spans = iv.select("k", "s", "e", F.explode(day_buckets(F.col("s"), F.col("e"))).alias("bucket"))
+    meeting = meeting_intervals(iv)
     # Events of one bucket: starts (kind 0) and spans (kind 1).
-    events = starts.select("k", "bucket", "s", "e", F.lit(0).alias("kind")).unionByName(
-        spans.select("k", "bucket", "s", "e", F.lit(1).alias("kind"))
-    )
+    kinds = F.when(F.col("s").cast("date") == F.col("bucket"), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(1)))
+    events = meeting.select("*", F.explode(kinds).alias("kind"))
     is_start = (F.col("kind") == 0).cast("long")
     bucket = Window.partitionBy("k", "bucket")
     upto = Window.unboundedPreceding
@@ -64,9 +80,8 @@ def overlapping_pairs(intervals: DataFrame, key: str, start: str, end: str) -> D
         "k", "bucket", "s", "e", (F.col("n_before") + 1).alias("lo"), F.col("n_below_end").alias("hi")
     ).where(F.col("hi") >= F.col("lo"))
     wanted = runs.select("k", "bucket", "s", "e", F.explode(F.sequence("lo", "hi")).alias("rank"))
-    ranked = starts.select(
-        "k", "bucket", F.col("s").alias("b_s"), F.col("e").alias("b_e"),
-        F.row_number().over(bucket.orderBy("s", "e")).alias("rank"),
+    ranked = counted.where(F.col("kind") == 0).select(
+        "k", "bucket", F.col("s").alias("b_s"), F.col("e").alias("b_e"), F.col("n_before").alias("rank")
     )
     pairs = wanted.join(ranked, ["k", "bucket", "rank"], "inner")
     return pairs.select(

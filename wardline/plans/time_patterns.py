@@ -71,12 +71,7 @@ def build_short_rest_violations(timesheets: DataFrame, min_rest: float = DEFAULT
 
 
 def build_overlapping_work_punches(timesheets: DataFrame) -> DataFrame:
-    intervals = (
-        typed_lines(timesheets)
-        .where(F.col("is_wrk") & (F.col("out_ts") > F.col("in_ts")))
-        .select("employee_id", "in_ts", "out_ts")
-        .distinct()
-    )
+    intervals = typed_lines(timesheets).where(F.col("is_wrk") & (F.col("out_ts") > F.col("in_ts")))
     return overlapping_pairs(intervals, "employee_id", "in_ts", "out_ts")
 
 
