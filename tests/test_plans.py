@@ -44,6 +44,14 @@ def test_fact_lines_join_their_day_without_broadcast(spark, small_folder):
     assert "windowspecdefinition(employee_id" not in plan
 
 
+def test_fact_lines_are_not_shuffled_with_their_day_measures(spark, small_folder):
+    """Lines look up their team by cost centre while they are narrow, below the join with their day."""
+    plan = _plan(facts.fact_timesheet(spark, small_folder))
+    by_day = plan.index("SortMergeJoin [line_employee")
+    assert by_day < plan.index("Join [cost_center")
+    assert "Exchange hashpartitioning" not in plan[:by_day]
+
+
 def test_day_measures_are_added_up_in_place(spark, small_folder):
     """Only aggregates of a fixed size are; one that also collects lists sorts all lines instead."""
     plan = _plan(facts.day_measures(timesheet_extract(spark, small_folder)))

@@ -179,11 +179,11 @@ def fact_from_days(timesheets: DataFrame, daily: DataFrame, team: DataFrame, fac
 
     The employee lookup is joined to the day table (one row per
     employee-day, far smaller than the lines), so its inner join drops
-    unknown employees before the lines are touched.  The lines then join
-    their day on (employee, date), NULL dates matching; only five narrow
-    columns of the lines are read for it.  Hot keys in either join are split
-    by adaptive skew-join handling; no side that grows with the data is
-    broadcast by hand.
+    unknown employees there.  The lines first look up their team count, while
+    they hold only four narrow columns, and then join their day on (employee,
+    date), NULL dates matching: once a line has its day's measures it is not
+    shuffled again.  Hot employee-days are split by adaptive skew-join
+    handling; no side that grows with the data is broadcast by hand.
     """
     people = fact_employee.select(
         F.col("client_employee_id").alias("employee_id"), F.col("employee_id").alias("employee_key")
@@ -196,18 +196,19 @@ def fact_from_days(timesheets: DataFrame, daily: DataFrame, team: DataFrame, fac
     lines = typed_lines(timesheets).select(
         F.col("employee_id").alias("line_employee"), "work_date", "cost_center", "paycode"
     )
+    with_team = lines.join(team, ["cost_center", "work_date"], "left")
     # Both sides grow with the data: a sort-merge join, whose hot partitions
     # adaptive execution splits, never a broadcast of either side.
-    joined = lines.join(
+    joined = with_team.join(
         known_days.hint("merge"),
-        (lines["line_employee"] == known_days["employee_id"]) & lines["work_date"].eqNullSafe(known_days["day"]),
+        (with_team["line_employee"] == known_days["employee_id"]) & with_team["work_date"].eqNullSafe(known_days["day"]),
         "inner",
     )
     # The shift dimension holds at most three labels.
     shifts = F.broadcast(dim_shift.select(F.col("id").alias("shift_type_id"), F.col("name").alias("shift_name")))
-    with_team = joined.join(team, ["cost_center", "work_date"], "left").join(shifts, "shift_name", "left")
+    with_shift = joined.join(shifts, "shift_name", "left")
     self_absent = F.coalesce(F.array_contains("absent_centers", F.col("cost_center")), F.lit(False)).cast("int")
-    return with_team.select(
+    return with_shift.select(
         F.col("employee_key").cast("int").alias("employee_id"),
         "work_date",
         F.col("cost_center").alias("department_id"),
